@@ -98,3 +98,22 @@ def round2(x: str, places: int = 2) -> str:
 
 def dec(x: str) -> str:
     return f"CAST({x} AS DECIMAL(38,10))"
+
+
+def avg_round(x: str, places: int = 2) -> str:
+    """Exact mean of ``x`` rounded half away from zero, by integer arithmetic on the
+    decimal sum (DuckDB divides decimals in floating point)."""
+    s = f"CAST(sum({dec(x)}) * 10000000000 AS HUGEINT)"
+    n = f"CAST(count({x}) AS HUGEINT)"
+    d = f"({n} * 10000000000)"
+    k = 10**places
+    pos = f"(({s}) * {2 * k} + {d}) // (2 * {d})"
+    neg = f"-((-({s}) * {2 * k} + {d}) // (2 * {d}))"
+    return (
+        f"(CASE WHEN count({x}) = 0 THEN NULL WHEN {s} >= 0 THEN CAST({pos} AS DOUBLE) / {k} "
+        f"ELSE CAST({neg} AS DOUBLE) / {k} END)"
+    )
+
+
+def sum_round(x: str, places: int = 2) -> str:
+    return round2(f"sum({dec(x)})", places)
