@@ -33,10 +33,21 @@ SUITE = (UNIQUENESS, NOT_NULL, RANGE, DATATYPE, REFERENTIAL, DISTRIBUTION)
 # Largest allowed ratio of the 99th percentile of revenue to its median.
 MAX_P99_OVER_MEDIAN = 50.0
 
-key = F.col("transaction_key")
-rev = F.col("gross_revenue")
-dkey = F.col("date_key")
-pdate = F.col("parsed_date")
+def key():
+    return F.col("transaction_key")
+
+
+def rev():
+    return F.col("gross_revenue")
+
+
+def dkey():
+    return F.col("date_key")
+
+
+def pdate():
+    return F.col("parsed_date")
+
 
 
 def dedup_first(rows: DataFrame) -> DataFrame:
@@ -46,29 +57,29 @@ def dedup_first(rows: DataFrame) -> DataFrame:
 
 
 def not_null_fail():
-    return key.isNull() | dkey.isNull() | rev.isNull()
+    return key().isNull() | dkey().isNull() | rev().isNull()
 
 
 def repair_not_null(rows: DataFrame) -> DataFrame:
-    return rows.filter(key.isNotNull()).withColumns(
-        {"gross_revenue": F.coalesce(rev, F.lit(0.0)), "date_key": F.coalesce(dkey, F.lit(0).cast("bigint"))}
+    return rows.filter(key().isNotNull()).withColumns(
+        {"gross_revenue": F.coalesce(rev(), F.lit(0.0)), "date_key": F.coalesce(dkey(), F.lit(0).cast("bigint"))}
     )
 
 
 def repair_range(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("gross_revenue", F.when(rev < 0, F.lit(0.0)).otherwise(rev))
+    return rows.withColumn("gross_revenue", F.when(rev() < 0, F.lit(0.0)).otherwise(rev()))
 
 
 def referential_fail():
-    return (F.coalesce(dkey, F.lit(0)) != 0) != pdate.isNotNull()
+    return (F.coalesce(dkey(), F.lit(0)) != 0) != pdate().isNotNull()
 
 
 def repair_datatype(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("date_key", F.coalesce(dkey, F.lit(0).cast("bigint")))
+    return rows.withColumn("date_key", F.coalesce(dkey(), F.lit(0).cast("bigint")))
 
 
 def repair_referential(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("date_key", F.when(pdate.isNull(), F.lit(0).cast("bigint")).otherwise(dkey))
+    return rows.withColumn("date_key", F.when(pdate().isNull(), F.lit(0).cast("bigint")).otherwise(dkey()))
 
 
 def distribution_ok(median, p99) -> bool:
@@ -80,7 +91,7 @@ def distribution_ok(median, p99) -> bool:
 
 
 def cap_revenue(rows: DataFrame, p99: float) -> DataFrame:
-    return rows.withColumn("gross_revenue", F.when(rev > F.lit(p99), F.lit(p99)).otherwise(rev))
+    return rows.withColumn("gross_revenue", F.when(rev() > F.lit(p99), F.lit(p99)).otherwise(rev()))
 
 
 @dataclass
@@ -92,16 +103,16 @@ class PassResult:
 def run_pass(rows: DataFrame) -> PassResult:
     """Apply the six rules in order to ``rows``; report (rule, target, ok, n_failing)."""
     d = dedup_first(rows)
-    kept = key.isNotNull()
-    rev_nn = F.coalesce(rev, F.lit(0.0))
+    kept = key().isNotNull()
+    rev_nn = F.coalesce(rev(), F.lit(0.0))
     rev_ok = F.when(rev_nn < 0, F.lit(0.0)).otherwise(rev_nn)
-    dkey_nn = F.coalesce(dkey, F.lit(0))
+    dkey_nn = F.coalesce(dkey(), F.lit(0))
     stats = d.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("uniq"),
         F.count_if(not_null_fail()).alias("nn"),
         F.count_if(kept & (rev_nn < 0)).alias("rng"),
         F.count_if(kept & dkey_nn.isNull()).alias("dt"),
-        F.count_if(kept & ((dkey_nn != 0) != pdate.isNotNull())).alias("ri"),
+        F.count_if(kept & ((dkey_nn != 0) != pdate().isNotNull())).alias("ri"),
         F.percentile(F.when(kept, rev_ok), F.array(F.lit(0.5), F.lit(0.99))).alias("q"),
     ).first()
     median, p99 = (stats.q[0], stats.q[1]) if stats.q else (None, None)
@@ -109,7 +120,7 @@ def run_pass(rows: DataFrame) -> PassResult:
     fixed = repair_referential(repair_datatype(repair_range(repair_not_null(d.drop("_n")))))
     n_capped = 0
     if not dist_ok and p99 is not None:
-        n_capped = fixed.filter(rev > F.lit(p99)).count()
+        n_capped = fixed.filter(rev() > F.lit(p99)).count()
         fixed = cap_revenue(fixed, p99)
     report = [
         (*UNIQUENESS, stats.uniq == 0, int(stats.uniq)),
