@@ -90,7 +90,7 @@ KEYWORD_TERMS = [
 def test_classifiers(spark):
     # No-break spaces count as white space for the regex rule but not for the keyword rule.
     vals = ["Brewed Chai tea", "Organic Beans", "Steak pie", "Chocolate croissant", None,
-            "  COLD \tBREW ", "cold brew", "Teapot", "choc-chip", "chocolates"]
+            "  COLD\u00a0\tBREW ", "cold\u00a0brew", "Teapot", "choc-chip", "chocolates"]
     df = one_col(spark, vals).select(
         regex_category(F.col("v"), REGEX_TERMS).alias("e"), keyword_category(F.col("v"), KEYWORD_TERMS).alias("l")
     )
