@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewvault.functions.text import WHITE_SPACE, strip_space
+from brewvault.functions.text import WHITE_SPACE
 
 # Upper bound on the number of classifier terms read into the plan.
 MAX_TERMS = 10_000
@@ -71,8 +71,12 @@ def _grouped(terms: list[Term]) -> list[tuple[str, list[Term]]]:
 
 def regex_category(c: Column, terms: list[Term]) -> Column:
     """Transform-first classifier: the trimmed, lower-cased text is matched against
-    each category's patterns in priority order; null when nothing matches."""
-    t = F.lower(strip_space(c))
+    each category's patterns in priority order; null when nothing matches.
+
+    Trimming is implied: surrounding white space cannot take part in a match, and a
+    word boundary treats it like the start or end of the text.
+    """
+    t = F.lower(c)
     expr = None
     for category, ts in _grouped(terms):
         pattern = "|".join(f"(?:{term_pattern(x.term, x.match)})" for x in ts)

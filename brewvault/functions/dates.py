@@ -1,41 +1,43 @@
-"""Date parsing and calendar expressions."""
+"""Date parsing and calendar expressions.
+
+Each parser is one anchored ``regexp_extract`` per accepted form over the raw text,
+with surrounding white space absorbed by the pattern, followed by a strict
+``try_to_date``: impossible dates such as 30 February give null.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewvault.functions.text import strip_space
-
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+from brewvault.functions.text import WHITE_SPACE
 
+_WS = WHITE_SPACE
+# month/day/year after optional white space, then the end (white space allowed) or
+# a space and anything.
+_MDY_ROW = rf"^{_WS}*([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})(?: (?s:.*)|{_WS}*)$"
+# A YYYY-MM-DD prefix after optional white space, anything after it.
+_ISO_PREFIX = rf"^{_WS}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
+# Exactly YYYY-MM-DD, then the end (white space allowed) or a space and anything.
+_ISO_ROW = rf"^{_WS}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?: (?s:.*)|{_WS}*)$"
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    """A date from text parts, null for impossible dates such as 30 February."""
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
 
-
-def _from_mdy(t: Column) -> Column:
-    return _ymd(
-        F.regexp_extract(t, _MDY, 3), F.regexp_extract(t, _MDY, 1), F.regexp_extract(t, _MDY, 2)
-    )
+def _mdy(c: Column) -> Column:
+    m = F.regexp_extract(c, _MDY_ROW, 1)
+    return F.when(m != "", F.try_to_date(m, "M/d/yyyy"))
 
 
 def mixed_date(c: Column) -> Column:
     """Parse date text row by row (load-first rule).
 
-    Text with '/' must start with month/day/year (one- or two-digit month and day,
-    four-digit year) followed by the end or by a space and anything; other text must
-    start with a ``YYYY-MM-DD`` date in its first ten characters. Anything else,
-    including impossible dates, is null.
+    After trimming, text with '/' must start with month/day/year (one- or two-digit
+    month and day, four-digit year) followed by the end or by a space and anything;
+    other text must start with a ``YYYY-MM-DD`` date. Anything else is null.
     """
-    t = strip_space(c)
-    head = F.substring(t, 1, 10)
+    iso = F.regexp_extract(c, _ISO_PREFIX, 1)
     return (
-        F.when(t.contains("/"), F.when(t.rlike(_MDY + r"(?s)( .*)?$"), _from_mdy(t)))
-        .when(head.rlike(_ISO), F.try_to_date(head, "yyyy-MM-dd"))
+        F.when(c.contains("/"), _mdy(c))
+        .when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
         .otherwise(F.lit(None).cast("date"))
     )
 
@@ -43,13 +45,13 @@ def mixed_date(c: Column) -> Column:
 def single_format_date(c: Column, slash_format: bool) -> Column:
     """Parse date text with one format for the whole column (transform-first rule).
 
-    The text is trimmed and cut at its first space; the rest must be month/day/year
-    when ``slash_format`` is true, else ``YYYY-MM-DD``.
+    The trimmed text is cut at its first space; the part before it must be
+    month/day/year when ``slash_format`` is true, else exactly ``YYYY-MM-DD``.
     """
-    t = F.substring_index(strip_space(c), " ", 1)
     if slash_format:
-        return F.when(t.rlike(_MDY + "$"), _from_mdy(t))
-    return F.when(t.rlike(_ISO), F.try_to_date(t, "yyyy-MM-dd"))
+        return _mdy(c)
+    iso = F.regexp_extract(c, _ISO_ROW, 1)
+    return F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def date_key(d: Column) -> Column:

@@ -6,21 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from brewvault.functions.text import strip_space
+from brewvault.functions.text import WHITE_SPACE
 
 # Sums and means are taken on this decimal type so that they are exact for the
 # stored double values and independent of the order of addition.
 EXACT = DecimalType(38, 10)
 
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = rf"^{WHITE_SPACE}*([+-]?[0-9]+(?:\.[0-9]+)?){WHITE_SPACE}*$"
 _LEADING_NUMBER = r"^[ \t\n\x0B\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
 
 
 def price_strict(c: Column) -> Column:
     """Transform-first reading: the trimmed text must be a plain decimal number,
     anything else (``$2.10``, ``2,10``, ``2.1x``, junk) is null."""
-    t = strip_space(c)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
+    m = F.regexp_extract(c, _PLAIN_DECIMAL, 1)
+    return F.when(m != "", m.try_cast("double"))
 
 
 def price_lenient(c: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewvault.functions.dates import mixed_date
+from brewvault.operators.columns import with_columns_once
 from brewvault.presets import ELT, ETL, Preset
 
 
@@ -22,5 +23,5 @@ def exclude_categories(sales: DataFrame, preset: Preset = ETL) -> DataFrame:
 def filter_valid_sales(sales: DataFrame, preset: Preset = ELT) -> DataFrame:
     """Load-first filter: a parsable sale date and an allowed category and type.
     Adds ``sale_date``."""
-    dated = sales.withColumn("sale_date", mixed_date(F.col("transaction_date")))
+    dated = with_columns_once(sales, {"sale_date": mixed_date(F.col("transaction_date"))})
     return exclude_categories(dated.filter(F.col("sale_date").isNotNull()), preset)

@@ -12,16 +12,18 @@ from brewvault.functions.classify import keyword_category
 from brewvault.functions.dates import calendar_columns
 from brewvault.functions.measures import gross_revenue_elt, rev_per_unit_elt
 from brewvault.functions.numbers import exact, round_half_up
+from brewvault.operators.columns import with_columns_once
 from brewvault.operators.dedup import first_per_key
 from brewvault.operators.enrich import join_daily, pick_keyword
 from brewvault.operators.filters import filter_valid_sales
-from brewvault.operators.star import dense_ids, key_violations, missing_references
+from brewvault.operators.star import dense_ids, key_violations
 from brewvault.operators.typing import key_text
 from brewvault.functions.numbers import price_lenient
 from brewvault.plans import sql as q
 from brewvault.plans.common import keyword_terms, signal_stats, trend_dimension
 from brewvault.plans.signal import DIM_TREND_DAILY_SQL
 from brewvault.presets import ELT, KEYWORDS, LANDING_ORDER
+from brewvault.session import materialize
 from brewvault.sources.tables import read_pulls, read_sales
 from brewvault.sources.warehouse import Warehouse, audited, count_rows, warehouse_root
 
@@ -43,7 +45,7 @@ def classified_valid_sales(spark: SparkSession, root: str, sales: DataFrame | No
     """Valid sales (load-first filter) with their keyword category (may be null)."""
     sales = read_sales(spark, root) if sales is None else sales
     cat = keyword_category(F.col("product_type"), keyword_terms(spark, root))
-    return filter_valid_sales(sales, ELT).withColumn("product_category_mapped", cat)
+    return with_columns_once(filter_valid_sales(sales, ELT), {"product_category_mapped": cat})
 
 
 def wide_rows(spark: SparkSession, root: str, sales: DataFrame | None = None,
@@ -149,7 +151,7 @@ def category_dimension(classified: DataFrame) -> DataFrame:
 
 def dim_product_category(spark: SparkSession, root: str) -> DataFrame:
     """Distinct mapped categories of valid sales, ids 1.. in alphabetical order."""
-    return category_dimension(classified_valid_sales(spark, root))
+    return category_dimension(day_category_pairs(classified_valid_sales(spark, root)))
 
 
 DIM_PRODUCT_CATEGORY_SQL = f"""
@@ -178,7 +180,7 @@ def elt_star_fact(spark: SparkSession, root: str) -> DataFrame:
     trend ids; repeated keys keep their first landed row."""
     sales = read_sales(spark, root)
     wide = wide_rows(spark, root, sales)
-    cats = category_dimension(classified_valid_sales(spark, root, sales))
+    cats = category_dimension(day_category_pairs(classified_valid_sales(spark, root, sales)))
     return star_fact(wide, cats)
 
 
@@ -192,14 +194,32 @@ WHERE w.rn = 1
 """
 
 
-def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def day_category_pairs(classified: DataFrame) -> DataFrame:
+    """Distinct (sale date, category) pairs of valid sales, category null when
+    unmapped: one small aggregate from which both dimensions are read, so the valid
+    sales are parsed and classified once for the two of them."""
+    return classified.groupBy("sale_date", "product_category_mapped").agg(F.count(F.lit(1)).alias("n"))
+
+
+def star_tables(spark: SparkSession, root: str, stored: bool = False) -> dict[str, DataFrame]:
+    """Dimensions and fact of the load-first star (and the wide rows under ``_wide``).
+
+    With ``stored`` the wide rows and the trend dimension are written once to the
+    checkpoint folder and everything else is derived from the stored rows, for jobs
+    that run many queries over the same star.
+    """
     sales = read_sales(spark, root)
-    valid = filter_valid_sales(sales, ELT)
-    cats = category_dimension(classified_valid_sales(spark, root, sales))
     trend = trend_dimension(spark, root)
-    wide = wide_rows(spark, root, sales, trend)
+    pairs = day_category_pairs(classified_valid_sales(spark, root, sales))
+    if stored:
+        trend = materialize(trend, "dim_trend_daily")
+        pairs = materialize(pairs, "day_category_pairs")
+        wide = materialize(wide_rows(spark, root, sales, trend), "wide_rows")
+    else:
+        wide = wide_rows(spark, root, sales, trend)
+    cats = category_dimension(pairs)
     return {
-        "dim_date": date_dimension(valid),
+        "dim_date": date_dimension(pairs),
         "dim_product_category": cats,
         "dim_trend_daily": trend,
         "fact_sales": star_fact(wide, cats),
@@ -208,27 +228,53 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def constraint_report(tables: dict[str, DataFrame], candidate_fact: DataFrame) -> DataFrame:
-    """Violations of the star's key, uniqueness, not-null and foreign-key constraints."""
+    """Violations of the star's key, uniqueness, not-null and foreign-key constraints.
+
+    The fact side is read once: one aggregate with two grouping sets counts rows per
+    transaction key (for the key check) and per foreign-key combination (for the
+    reference checks); only those per-key counts meet the dimensions.
+    """
     d, c, t = tables["dim_date"], tables["dim_product_category"], tables["dim_trend_daily"]
+    fact_checks = _fact_constraint_counts(candidate_fact, d, c, t)
     checks = [
         ("dim_date.date_key", key_violations(d, "date_key")),
         ("dim_product_category.product_category_id", key_violations(c, "product_category_id")),
         ("dim_product_category.product_category_mapped", key_violations(c, "product_category_mapped")),
         ("dim_trend_daily.trend_id", key_violations(t, "trend_id")),
         ("dim_trend_daily.trend_date", key_violations(t, "trend_date")),
-        ("fact_sales.transaction_key", key_violations(candidate_fact, "transaction_key")),
-        ("fact_sales.date_key", missing_references(candidate_fact, "date_key", d, "date_key", True)),
-        ("fact_sales.product_category_id",
-         missing_references(candidate_fact, "product_category_id", c, "product_category_id", True)),
-        ("fact_sales.trend_id", missing_references(candidate_fact, "trend_id", t, "trend_id", False)),
     ]
-    out = None
+    out = fact_checks
     for name, df in checks:
-        row = df.select(F.lit(name).alias("constraint_name"), F.col("n").alias("n_violations"))
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(df.select(F.lit(name).alias("constraint_name"), F.col("n").alias("n_violations")))
     return out.withColumn("ok", F.col("n_violations") == 0)
 
 
+def _fact_constraint_counts(fact: DataFrame, d: DataFrame, c: DataFrame, t: DataFrame) -> DataFrame:
+    fks = ["date_key", "product_category_id", "trend_id"]
+    per = fact.groupingSets(
+        [["transaction_key"], fks], "transaction_key", *fks
+    ).agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g"))
+    by_key = per.filter(F.col("_g") == 7)
+    by_fk = per.filter(F.col("_g") == 8)
+    pk = by_key.agg(
+        F.coalesce(F.sum(F.when(F.col("transaction_key").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)),
+                   F.lit(0)).cast("bigint").alias("n")
+    ).select(F.lit("fact_sales.transaction_key").alias("constraint_name"), F.col("n").alias("n_violations"))
+    out = pk
+    for name, fk, dim, key, null_counts in (
+        ("fact_sales.date_key", "date_key", d, "date_key", True),
+        ("fact_sales.product_category_id", "product_category_id", c, "product_category_id", True),
+        ("fact_sales.trend_id", "trend_id", t, "trend_id", False),
+    ):
+        counts = by_fk.groupBy(fk).agg(F.sum("_n").alias("_n"))
+        keys = dim.select(F.col(key).alias("_k")).distinct()
+        j = counts.join(keys, counts[fk] == keys["_k"], "left")
+        miss = F.col("_k").isNull() & (F.lit(True) if null_counts else F.col(fk).isNotNull())
+        row = j.agg(F.coalesce(F.sum(F.when(miss, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("n"))
+        out = out.unionByName(row.select(F.lit(name).alias("constraint_name"), F.col("n").alias("n_violations")))
+    return out
+
+
 def candidate_fact(wide: DataFrame, categories: DataFrame) -> DataFrame:
     """Every wide row with its ids looked up, null and repeated keys kept."""
     cats = F.broadcast(categories)
@@ -262,7 +308,8 @@ def join_integrity_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
 
 def join_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the load-first star whose foreign keys find no dimension row."""
-    return join_integrity_counts(star_tables(spark, root)["fact_sales"], star_tables(spark, root))
+    tables = star_tables(spark, root)
+    return join_integrity_counts(tables["fact_sales"], tables)
 
 
 JOIN_INTEGRITY_SQL = f"""

@@ -14,7 +14,7 @@ from brewvault.functions.measures import (
     rev_per_unit_elt,
     rev_per_unit_etl,
 )
-from brewvault.functions.text import snake_case, strip_space
+from brewvault.functions.text import WHITE_SPACE, snake_case
 from brewvault.operators.clip import approx_fences, clip_and_scale
 from brewvault.operators.dedup import first_per_key, keep_first, surrogate_key_groups as _groups
 from brewvault.operators.encode import one_hot
@@ -209,13 +209,14 @@ WHERE sale_date IS NOT NULL
 def first_date_is_slash(sales: DataFrame) -> bool:
     """Whether the first landed non-blank date text uses '/', which fixes the format
     of the whole column (the transform-first rule). One small aggregate."""
-    t = strip_space(F.col("transaction_date"))
+    c = F.col("transaction_date")
+    blank = c.rlike(f"^{WHITE_SPACE}*$")
     row = (
-        sales.filter(t.isNotNull() & (t != ""))
-        .agg(F.min(F.struct(*LANDING_ORDER, t.alias("t"))).alias("f"))
+        sales.filter(c.isNotNull() & ~blank)
+        .agg(F.min(F.struct(*LANDING_ORDER, c.contains("/").alias("slash"))).alias("f"))
         .first()
     )
-    return bool(row.f and "/" in row.f.t)
+    return bool(row.f and row.f.slash)
 
 
 def parse_dates_single_format(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from brewvault.plans.elt import (
     join_integrity_counts,
     star_tables,
 )
+from brewvault.session import materialize
 from brewvault.sources.warehouse import Warehouse, warehouse_root
 
 _FD = f"({ELT_STAR_FACT_SQL}) f JOIN ({DIM_DATE_FROM_RAW_SQL}) d ON f.date_key = d.date_key"
@@ -160,11 +161,10 @@ def export_report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the load-first star and export each result as its own
     dataset under the report's name (replaced together). Returns one row per report:
     its name, row count and location."""
-    t = star_tables(spark, root)
+    t = star_tables(spark, root, stored=True)
+    t["fact_sales"] = materialize(t["fact_sales"], "fact_sales")
     wh = Warehouse(spark, warehouse_root(spark, "reports"))
-    fact = t["fact_sales"]
-    daily_rows = t["_wide"]
-    suite = report_suite(fact, t["dim_date"], t["dim_product_category"], t["dim_trend_daily"], daily_rows)
+    suite = report_suite(t["fact_sales"], t["dim_date"], t["dim_product_category"], t["dim_trend_daily"], t["_wide"])
     wh.replace({name: df.coalesce(1) for name, df in suite.items()})
     manifest = wh.manifest()
     out = None

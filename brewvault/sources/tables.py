@@ -26,9 +26,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A large table already arrives in thousands of splits and is returned untouched (no
+    shuffle is added); a small file with one or two row groups would otherwise run all
+    per-row parsing and classification on one or two cores.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
     """Landed point-of-sale lines, one row per delivered line."""
-    return read_table(spark, root, SALES)
+    return spread(read_table(spark, root, SALES))
 
 
 def read_pulls(spark: SparkSession, root: str) -> DataFrame:
