@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from brewvault.functions.numbers import exact
 from brewvault.operators.dedup import first_per_key
 from brewvault.presets import LANDING_ORDER
+from brewvault.session import materialize
 
 UNIQUENESS = ("uniqueness_check", "transaction_id")
 NOT_NULL = ("null_check", "transaction_id,date_key,gross_revenue")
@@ -100,34 +100,52 @@ class PassResult:
     report: list[tuple]
 
 
-def run_pass(rows: DataFrame) -> PassResult:
-    """Apply the six rules in order to ``rows``; report (rule, target, ok, n_failing)."""
-    d = dedup_first(rows)
+def uniqueness_failures(rows: DataFrame) -> int:
+    """Rows beyond the first per key (nulls as one key), from the keys alone."""
+    r = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(key()).alias("d"),
+        F.max(key().isNull().cast("int")).alias("z"),
+    ).first()
+    return int(r.n - r.d - (r.z or 0))
+
+
+def run_pass(rows: DataFrame, label: str = "dq_pass") -> PassResult:
+    """Apply the six rules in order to ``rows``; report (rule, target, ok, n_failing).
+
+    Uniqueness is checked on the key column alone, and the whole-row keep-first
+    shuffle only runs when some key repeats. The other checks are observed while the
+    repaired rows are written once to the checkpoint folder; the distribution rule then
+    reads the stored rows.
+    """
+    uniq = uniqueness_failures(rows)
+    d = dedup_first(rows).drop("_n") if uniq else rows
     kept = key().isNotNull()
     rev_nn = F.coalesce(rev(), F.lit(0.0))
-    rev_ok = F.when(rev_nn < 0, F.lit(0.0)).otherwise(rev_nn)
     dkey_nn = F.coalesce(dkey(), F.lit(0))
-    stats = d.agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("uniq"),
+    obs = Observation(f"{label}_checks")
+    observed = d.observe(
+        obs,
         F.count_if(not_null_fail()).alias("nn"),
         F.count_if(kept & (rev_nn < 0)).alias("rng"),
         F.count_if(kept & dkey_nn.isNull()).alias("dt"),
         F.count_if(kept & ((dkey_nn != 0) != pdate().isNotNull())).alias("ri"),
-        F.percentile(F.when(kept, rev_ok), F.array(F.lit(0.5), F.lit(0.99))).alias("q"),
-    ).first()
-    median, p99 = (stats.q[0], stats.q[1]) if stats.q else (None, None)
+    )
+    fixed = materialize(repair_referential(repair_datatype(repair_range(repair_not_null(observed)))), label)
+    stats = obs.get
+    q = fixed.agg(F.percentile(rev(), F.array(F.lit(0.5), F.lit(0.99))).alias("q")).first().q
+    median, p99 = (q[0], q[1]) if q else (None, None)
     dist_ok = distribution_ok(median, p99)
-    fixed = repair_referential(repair_datatype(repair_range(repair_not_null(d.drop("_n")))))
     n_capped = 0
     if not dist_ok and p99 is not None:
         n_capped = fixed.filter(rev() > F.lit(p99)).count()
         fixed = cap_revenue(fixed, p99)
     report = [
-        (*UNIQUENESS, stats.uniq == 0, int(stats.uniq)),
-        (*NOT_NULL, stats.nn == 0, int(stats.nn)),
-        (*RANGE, stats.rng == 0, int(stats.rng)),
-        (*DATATYPE, stats.dt == 0, int(stats.dt)),
-        (*REFERENTIAL, stats.ri == 0, int(stats.ri)),
+        (*UNIQUENESS, uniq == 0, uniq),
+        (*NOT_NULL, stats["nn"] == 0, int(stats["nn"])),
+        (*RANGE, stats["rng"] == 0, int(stats["rng"])),
+        (*DATATYPE, stats["dt"] == 0, int(stats["dt"])),
+        (*REFERENTIAL, stats["ri"] == 0, int(stats["ri"])),
         (*DISTRIBUTION, dist_ok, int(n_capped)),
     ]
     return PassResult(fixed, report)

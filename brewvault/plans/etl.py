@@ -15,7 +15,7 @@ from brewvault.operators.dedup import first_per_key
 from brewvault.operators.encode import one_hot
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
-from brewvault.operators.impute import impute_missing
+from brewvault.operators.impute import IMPUTE_NUMERIC, impute_missing
 from brewvault.operators.signals import daily_signal_mean, trend_avg_skip, trend_max_skip
 from brewvault.operators.star import dense_ids
 from brewvault.functions.numbers import price_strict
@@ -48,12 +48,20 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     first = first_per_key(clean_text_columns(sales), ["transaction_id"], LANDING_ORDER, count_col="_n")
     first = first.withColumn("product_category_mapped", regex_category(F.col("product_type"), terms))
     first = materialize(first, "etl_first_rows")
-    stats = first.agg(F.sum(F.col("_n") - 1).alias("dup"), F.count(F.lit(1)).alias("n")).first()
-
     typed = typed_first_rows(first).withColumn("transaction_key", key_text(F.col("transaction_id")))
 
+    # Medians, the run's counts and the unmapped rows that survive the exclusion, in
+    # one aggregate over the stored first rows.
+    excluded = F.lower(F.coalesce(F.col("product_category"), F.lit(""))).isin(*ETL.excluded_categories)
+    fit = typed.agg(
+        *[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in IMPUTE_NUMERIC],
+        F.sum(F.col("_n") - 1).alias("_dup"),
+        F.count_if(~excluded & F.col("product_category_mapped").isNull()).alias("_unmapped"),
+    ).first()
+    medians = {c: fit[c] for c in IMPUTE_NUMERIC}
+
     # Impute, parse dates, exclude categories, clip and scale, encode.
-    imputed = impute_missing(typed)
+    imputed = impute_missing(typed.drop("_n"), medians=medians)
     dated = imputed.withColumn("sale_date", single_format_date(F.col("transaction_date"), slash))
     kept = exclude_categories(dated, ETL)
     scaled = clip_and_scale(kept)
@@ -72,7 +80,6 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     mapped = mapped.withColumn(
         "trend_for_product", trend_for_product_etl(F.col("product_category_mapped"), F.col("trend_avg"))
     )
-    n_unmapped = feats.filter(F.col("product_category_mapped").isNull()).count()
 
     # Quality suite twice, then the final cleanup.
     checked, report = run_suite(mapped.withColumnRenamed("sale_date", "parsed_date"), passes=2)
@@ -80,12 +87,12 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     final = checked.filter(F.col("product_category_mapped").isNotNull() & (F.col("date_key") != 0)).fillna(
         0.0, subset=["gross_revenue", "rev_per_unit", "trend_for_product"]
     )
-    return final, report, {"dup_removed": int(stats.dup or 0), "dropped_unmapped": int(n_unmapped)}
+    return final, report, {"dup_removed": int(fit._dup or 0), "dropped_unmapped": int(fit._unmapped)}
 
 
 def typed_first_rows(first: DataFrame) -> DataFrame:
     """Typed first rows with the strict price as ``unit_price`` and the category kept."""
-    return first.drop("_n").withColumns(
+    return first.withColumns(
         {"unit_price": price_strict(F.col("unit_price")), "transaction_qty": F.col("transaction_qty").cast("double")}
     )
 

@@ -192,15 +192,15 @@ FROM o
 
 def run_suite(rows: DataFrame, passes: int = 2) -> tuple[DataFrame, DataFrame]:
     """Run the six rules in order ``passes`` times; the rows repaired by every pass
-    and every pass's report. Each pass's output is written to the checkpoint folder
-    so the next pass starts from stored rows."""
+    and every pass's report. The input and each pass's output are written to the
+    checkpoint folder, so every check reads stored rows instead of recomputing them."""
     spark = rows.sparkSession
     report = []
-    current = rows
+    current = materialize(rows, "dq_input")
     for n in range(1, passes + 1):
-        result = dq.run_pass(current)
+        result = dq.run_pass(current, f"dq_pass_{n}")
         report += [(n, *r) for r in result.report]
-        current = materialize(result.rows, f"dq_pass_{n}")
+        current = result.rows
     return current, spark.createDataFrame(report, "pass int, " + _REPORT)
 
 
