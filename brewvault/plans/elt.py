@@ -508,3 +508,29 @@ def elt_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
         wh.abort()
         raise
     return wh.table("fact_sales")
+
+
+STAR_CONSTRAINT_CHECK_SQL = f"""
+WITH d AS ({DIM_DATE_FROM_RAW_SQL}), c AS ({DIM_PRODUCT_CATEGORY_SQL}), t AS ({DIM_TREND_DAILY_SQL}),
+f AS (SELECT w.transaction_key, w.date_key, c.product_category_id, w.trend_id
+      FROM ({_WIDE_LINEAGE_SQL}) w LEFT JOIN c ON w.product_category_mapped = c.product_category_mapped),
+v AS (
+  SELECT 'dim_date.date_key' AS constraint_name,
+    count(*) FILTER (WHERE date_key IS NULL) + count(date_key) - count(DISTINCT date_key) AS n_violations FROM d
+  UNION ALL SELECT 'dim_product_category.product_category_id', count(*) FILTER (WHERE product_category_id IS NULL)
+    + count(product_category_id) - count(DISTINCT product_category_id) FROM c
+  UNION ALL SELECT 'dim_product_category.product_category_mapped', count(*) FILTER (WHERE product_category_mapped IS NULL)
+    + count(product_category_mapped) - count(DISTINCT product_category_mapped) FROM c
+  UNION ALL SELECT 'dim_trend_daily.trend_id', count(*) FILTER (WHERE trend_id IS NULL)
+    + count(trend_id) - count(DISTINCT trend_id) FROM t
+  UNION ALL SELECT 'dim_trend_daily.trend_date', count(*) FILTER (WHERE trend_date IS NULL)
+    + count(trend_date) - count(DISTINCT trend_date) FROM t
+  UNION ALL SELECT 'fact_sales.transaction_key', count(*) FILTER (WHERE transaction_key IS NULL)
+    + count(transaction_key) - count(DISTINCT transaction_key) FROM f
+  UNION ALL SELECT 'fact_sales.date_key', count(*) FILTER (WHERE f.date_key IS NULL OR f.date_key NOT IN (SELECT date_key FROM d)) FROM f
+  UNION ALL SELECT 'fact_sales.product_category_id', count(*) FILTER (WHERE f.product_category_id IS NULL
+    OR f.product_category_id NOT IN (SELECT product_category_id FROM c)) FROM f
+  UNION ALL SELECT 'fact_sales.trend_id', count(*) FILTER (WHERE f.trend_id IS NOT NULL
+    AND f.trend_id NOT IN (SELECT trend_id FROM t)) FROM f)
+SELECT constraint_name, n_violations::BIGINT AS n_violations, n_violations = 0 AS ok FROM v
+"""
