@@ -113,6 +113,12 @@ class Warehouse:
             self.abort()
             raise
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the committed tables, each visible under its name."""
+        for name in self.manifest():
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def table(self, name: str) -> DataFrame:
         m = self.manifest()
         if name not in m:
