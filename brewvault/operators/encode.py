@@ -25,9 +25,8 @@ def one_hot_names(column: str, values: list[str]) -> list[str]:
     return names
 
 
-def one_hot(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES) -> DataFrame:
-    """Replace ``column`` with one Boolean column per distinct non-null value, in sorted
-    order. A null value is False in every column."""
+def one_hot_values(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES) -> list[str]:
+    """The sorted distinct non-null values of ``column`` (at most ``max_values``)."""
     values = [
         r[0]
         for r in df.select(column).distinct().filter(F.col(column).isNotNull())
@@ -35,7 +34,15 @@ def one_hot(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES) ->
     ]
     if len(values) > max_values:
         raise ValueError(f"{column} has more than {max_values} distinct values to encode")
-    values.sort()
+    return sorted(values)
+
+
+def one_hot(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES,
+            values: list[str] | None = None) -> DataFrame:
+    """Replace ``column`` with one Boolean column per distinct non-null value, in sorted
+    order (``values`` when given, fitted on ``df`` otherwise). A null value is False in
+    every column."""
+    values = one_hot_values(df, column, max_values) if values is None else values
     names = one_hot_names(column, values)
     flags = [F.coalesce(F.col(column) == F.lit(v), F.lit(False)).alias(n) for v, n in zip(values, names)]
     keep = [F.col(c) for c in df.columns if c != column]

@@ -12,7 +12,7 @@ from brewvault.functions.measures import gross_revenue_etl, rev_per_unit_etl
 from brewvault.functions.numbers import exact, round_half_even
 from brewvault.operators.clip import clip_and_scale
 from brewvault.operators.dedup import first_per_key
-from brewvault.operators.encode import one_hot
+from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
 from brewvault.operators.impute import IMPUTE_NUMERIC, impute_missing
@@ -65,7 +65,10 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     dated = imputed.withColumn("sale_date", single_format_date(F.col("transaction_date"), slash))
     kept = exclude_categories(dated, ETL)
     scaled = clip_and_scale(kept)
-    encoded = one_hot(scaled, "product_category")
+    # The encoding's values are fitted here; the columns are added to the final rows, as
+    # no later step reads them.
+    categories = one_hot_values(scaled, "product_category")
+    encoded = scaled
 
     # Signal, calendar and measures.
     daily = daily_signal_mean(read_pulls(spark, root)).drop("n_readings")
@@ -87,6 +90,7 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     final = checked.filter(F.col("product_category_mapped").isNotNull() & (F.col("date_key") != 0)).fillna(
         0.0, subset=["gross_revenue", "rev_per_unit", "trend_for_product"]
     )
+    final = one_hot(final, "product_category", values=categories)
     return final, report, {"dup_removed": int(fit._dup or 0), "dropped_unmapped": int(fit._unmapped)}
 
 
