@@ -119,7 +119,8 @@ class DailyGross:
         cand = firsts.join(prev, "transaction_id", "left")
         order = F.struct(*LANDING_ORDER)
         prev_order = F.struct(*[F.col("p")[c] for c in LANDING_ORDER])
-        winners = cand.filter(F.col("p").isNull() | (order < prev_order))
+        # Two outputs read the winners: keep them for the length of the batch.
+        winners = cand.filter(F.col("p").isNull() | (order < prev_order)).persist()
         self.log.write("firsts", batch_id, winners.drop("p"))
         plus = winners.select("sale_date", F.lit(1).alias("n"), F.col("revenue").alias("s"))
         minus = winners.filter(F.col("p").isNotNull()).select(
@@ -129,6 +130,7 @@ class DailyGross:
             F.sum("n").cast("bigint").alias("n"), F.sum("s").cast(EXACT).alias("s")
         )
         self.log.write("deltas", batch_id, delta)
+        winners.unpersist()
 
     def table(self) -> DataFrame:
         d = self.log.read("deltas", _DELTA_SCHEMA)
@@ -171,9 +173,10 @@ class CategoryMart:
         self.trend = trend
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Keys and partial sums both read the batch's wide rows: keep them for the batch.
         wide = wide_rows(self.spark, self.root, sales=batch, trend_dim=self.trend).withColumnRenamed(
             "product_category_mapped", "product_category"
-        )
+        ).persist()
         keys = wide.filter(F.col("transaction_key").isNotNull()).select(
             "sale_date", "product_category", "transaction_key"
         ).distinct()
@@ -200,6 +203,7 @@ class CategoryMart:
         )
         part = part.join(n_new, ["sale_date", "product_category"], "left").fillna(0, subset=["new_keys"])
         self.log.write("partials", batch_id, part.select(*[f.split()[0] for f in _PARTIAL_SCHEMA.split(", ")]))
+        wide.unpersist()
         Warehouse(self.spark, warehouse_root(self.spark, "stream")).replace(
             {"elt_daily_category_sales_trend": self.table()}
         )
