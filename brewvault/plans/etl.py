@@ -11,7 +11,7 @@ from brewvault.functions.dates import calendar_columns, single_format_date
 from brewvault.functions.measures import gross_revenue_etl, rev_per_unit_etl
 from brewvault.functions.numbers import exact, round_half_even
 from brewvault.operators.clip import clip_and_scale
-from brewvault.operators.dedup import first_per_key
+from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_per_key
 from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
@@ -41,6 +41,10 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     """The transform-first job. Returns the enriched rows, the quality report of both
     suite passes and the run's counts (duplicates and unmapped rows removed)."""
     sales = read_sales(spark, root)
+    if "transaction_id" not in sales.columns:
+        # Without a till id, a content key of the sale's own fields identifies it.
+        present = [c for c in SURROGATE_KEY_COLUMNS if c in sales.columns] or sales.columns[:3]
+        sales = sales.withColumn("transaction_id", content_key(present))
     slash = first_date_is_slash(sales)
     terms = regex_terms(spark, root)
 

@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from brewvault.session import checkpoint_root
 
 
+# Layout version of the stored batch outputs; a change of layout starts fresh state.
+STATE_VERSION = 1
+
+
 def stream_base(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one source: progress and outputs live here, so a
     restart over the same source resumes where it stopped."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/brewvault-streams/{job}-{tag}"
+    return f"{checkpoint_root(spark)}/brewvault-streams-v{STATE_VERSION}/{job}-{tag}"
 
 
 class BatchLog:
