@@ -469,8 +469,10 @@ def elt_wide_warehouse(spark: SparkSession, root: str) -> DataFrame:
             wh.stage("raw_trends", read_pulls(spark, root))
             trend = trend_dimension(spark, root)
             wh.stage("elt_dim_trend_daily", trend.drop("trend_id"))
-            wide_path = wh.stage("elt_fact_sales", wide_rows(spark, root, trend_dim=trend).select(*WIDE_COLUMNS))
-            wide = spark.read.parquet(wide_path)
+            # The wide fact is partitioned by month, so date-bounded reads prune folders.
+            wide_path = wh.stage("elt_fact_sales", wide_rows(spark, root, trend_dim=trend).select(*WIDE_COLUMNS),
+                                 partition_by=["year", "month"])
+            wide = spark.read.parquet(wide_path).select(*WIDE_COLUMNS)
             wh.stage("elt_dim_date", wide.select("date_key", "sale_date", *CALENDAR[1:]).distinct())
             wh.stage("elt_dim_product_category", wide.select("product_category_mapped").distinct())
             wh.stage("elt_daily_sales_trend", daily_sales_mart(wide))
@@ -480,7 +482,7 @@ def elt_wide_warehouse(spark: SparkSession, root: str) -> DataFrame:
     except Exception:
         wh.abort()
         raise
-    return wh.table("elt_fact_sales")
+    return wh.table("elt_fact_sales").select(*WIDE_COLUMNS)
 
 
 class ConstraintViolation(RuntimeError):

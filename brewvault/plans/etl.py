@@ -112,7 +112,8 @@ def etl_enrich_sales(spark: SparkSession, root: str) -> DataFrame:
     with audited(spark, wh.root, "transform") as info:
         rows, report, counts = enrich(spark, root)
         try:
-            path = wh.stage("enriched_sales", rows)
+            # Partitioned by month, so date-bounded reads prune folders.
+            path = wh.stage("enriched_sales", rows, partition_by=["year", "month"])
             wh.stage("dq_report", report)
             wh.commit()
         except Exception:
@@ -120,7 +121,7 @@ def etl_enrich_sales(spark: SparkSession, root: str) -> DataFrame:
             raise
         out = spark.read.parquet(path)
         info.update(output_file=path, rows=count_rows(out), cols=len(out.columns), details=counts)
-    return wh.table("enriched_sales")
+    return wh.table("enriched_sales").select(*rows.columns)
 
 
 # --- star --------------------------------------------------------------------
