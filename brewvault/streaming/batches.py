@@ -12,7 +12,7 @@ from brewvault.session import checkpoint_root
 
 
 # Layout version of the stored batch outputs; a change of layout starts fresh state.
-STATE_VERSION = 1
+STATE_VERSION = 4
 
 
 def stream_base(spark: SparkSession, job: str, source: str) -> str:
@@ -30,7 +30,7 @@ class BatchLog:
         self._fs = self._Path(self.base).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def write(self, part: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        path = f"{self.base}/{part}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        path = f"{self.base}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -62,4 +62,6 @@ class BatchLog:
         paths = self.paths(part, before)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # The batch and attempt folders are read as partition columns under one base,
+        # together with any partitioning of the outputs themselves.
+        return self.spark.read.schema(schema).option("basePath", f"{self.base}/{part}").parquet(*paths)

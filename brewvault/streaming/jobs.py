@@ -63,11 +63,15 @@ class LineLanding:
         rows = batch.select(*SALES_COLUMNS).dropDuplicates(["source_file", "source_line"])
         self.schema = rows.schema
         files = [r.source_file for r in rows.select("source_file").distinct().collect()]
-        landed = self.log.read("lines", rows.schema, before=batch_id)
+        landed = self.log.read("lines", rows.schema, before=batch_id).select(*SALES_COLUMNS)
         if files:
             landed = landed.filter(F.col("source_file").isin(files))
         new = rows.join(landed.select("source_file", "source_line"), ["source_file", "source_line"], "left_anti")
-        self.log.write("lines", batch_id, new.select(*SALES_COLUMNS))
+        # Stored by source file, so the next batches read only the files they share.
+        # Rebalancing groups each file's lines into few output files; adaptive execution
+        # splits a file that holds an outsized share of the batch.
+        out = new.select(*SALES_COLUMNS).hint("rebalance", "source_file")
+        self.log.write("lines", batch_id, out, partition_by=["source_file"])
 
     def table(self, schema) -> DataFrame:
         return self.log.read("lines", schema).select(*SALES_COLUMNS)
@@ -181,11 +185,13 @@ class CategoryMart:
             "sale_date", "product_category", "transaction_key"
         ).distinct()
         days = [r.sale_date for r in keys.select("sale_date").distinct().collect()]
-        seen = self.log.read("keys", _KEY_SCHEMA, before=batch_id)
+        seen = self.log.read("keys", _KEY_SCHEMA, before=batch_id).select("sale_date", "product_category",
+                                                                         "transaction_key")
         if days:
             seen = seen.filter(F.col("sale_date").isin(days))
         new_keys = keys.join(seen, ["sale_date", "product_category", "transaction_key"], "left_anti")
-        self.log.write("keys", batch_id, new_keys)
+        # Stored by sale date, so a batch reads only the keys of the days it touches.
+        self.log.write("keys", batch_id, new_keys.hint("rebalance", "sale_date"), partition_by=["sale_date"])
         n_new = new_keys.groupBy("sale_date", "product_category").agg(F.count(F.lit(1)).alias("new_keys"))
 
         def s(c):
