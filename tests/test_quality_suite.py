@@ -90,3 +90,15 @@ def test_distribution_example(spark):
     empty = spark.createDataFrame([], "gross_revenue double")
     r = distribution(empty)[0].collect()[0]
     assert r.ok is False and r.median is None and r.n_capped == 0
+
+
+def test_suite_on_real_rows_matches_brute_force(spark):
+    from brewvault.plans.quality import dq_candidate_rows
+    from tests.conftest import data_root
+
+    cand = dq_candidate_rows(spark, data_root("odd"))
+    rows = [r.asDict() for r in cand.collect()]
+    _, report = run_suite(cand, passes=2)
+    _, want = brute_force(rows)
+    got = sorted((r["pass"], r.rule, r.ok, r.n_failing) for r in report.collect())
+    assert got == sorted(want)
