@@ -72,6 +72,10 @@ class Warehouse:
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new, not yet visible version of table ``name``."""
         path = f"{self.root}/{name}/v-{self.run_id}"
+        if partition_by:
+            # Group each partition's rows into few files; adaptive execution splits a
+            # partition that holds an outsized share of the rows.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
