@@ -29,6 +29,8 @@ DATATYPE = ("datatype_consistency", "date_key:int64")
 REFERENTIAL = ("referential_integrity", "date_key <-> transaction_date")
 DISTRIBUTION = ("distribution_check", "gross_revenue p99/median<=50")
 SUITE = (UNIQUENESS, NOT_NULL, RANGE, DATATYPE, REFERENTIAL, DISTRIBUTION)
+# The basic rule set: uniqueness, not-null without dropping keyless rows, and range.
+BASIC = (UNIQUENESS, NOT_NULL, RANGE)
 
 # Largest allowed ratio of the 99th percentile of revenue to its median.
 MAX_P99_OVER_MEDIAN = 50.0
@@ -66,6 +68,14 @@ def repair_not_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def fill_not_null(rows: DataFrame) -> DataFrame:
+    """Not-null repair of the basic rule set: zero-fill revenue and date key, keep
+    keyless rows."""
+    return rows.withColumns(
+        {"gross_revenue": F.coalesce(rev(), F.lit(0.0)), "date_key": F.coalesce(dkey(), F.lit(0).cast("bigint"))}
+    )
+
+
 def repair_range(rows: DataFrame) -> DataFrame:
     return rows.withColumn("gross_revenue", F.when(rev() < 0, F.lit(0.0)).otherwise(rev()))
 
@@ -149,3 +159,26 @@ def run_pass(rows: DataFrame, label: str = "dq_pass") -> PassResult:
         (*DISTRIBUTION, dist_ok, int(n_capped)),
     ]
     return PassResult(fixed, report)
+
+
+def run_basic_pass(rows: DataFrame, label: str = "dq_basic") -> PassResult:
+    """The basic rule set in order: uniqueness (keep the first landed row per key),
+    not-null (zero-fill revenue and date key; keyless rows stay) and range (negative
+    revenue to 0)."""
+    uniq = uniqueness_failures(rows)
+    d = dedup_first(rows).drop("_n") if uniq else rows
+    rev_nn = F.coalesce(rev(), F.lit(0.0))
+    obs = Observation(f"{label}_checks")
+    observed = d.observe(
+        obs,
+        F.count_if(not_null_fail()).alias("nn"),
+        F.count_if(rev_nn < 0).alias("rng"),
+    )
+    fixed = materialize(repair_range(fill_not_null(observed)), label)
+    stats = obs.get
+    report = [
+        (*UNIQUENESS, uniq == 0, uniq),
+        (*NOT_NULL, stats["nn"] == 0, int(stats["nn"])),
+        (*RANGE, stats["rng"] == 0, int(stats["rng"])),
+    ]
+    return PassResult(fixed, report)

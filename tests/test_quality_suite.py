@@ -102,3 +102,32 @@ def test_suite_on_real_rows_matches_brute_force(spark):
     _, want = brute_force(rows)
     got = sorted((r["pass"], r.rule, r.ok, r.n_failing) for r in report.collect())
     assert got == sorted(want)
+
+
+def brute_force_basic(rows):
+    """The basic rule set applied literally: uniqueness, not-null (keyless rows kept),
+    range."""
+    rows = sorted(rows, key=lambda r: (r["ingested_at"], r["source_file"], r["source_line"]))
+    seen, first = set(), []
+    for r in rows:
+        if r["transaction_key"] not in seen:
+            seen.add(r["transaction_key"])
+            first.append(dict(r))
+    report = [("uniqueness_check", len(rows) == len(first), len(rows) - len(first))]
+    nn = sum(1 for r in first if r["transaction_key"] is None or r["date_key"] is None or r["gross_revenue"] is None)
+    report.append(("null_check", nn == 0, nn))
+    filled = [dict(r, gross_revenue=r["gross_revenue"] or 0.0, date_key=r["date_key"] or 0) for r in first]
+    rng = sum(1 for r in filled if r["gross_revenue"] < 0)
+    report.append(("range_check", rng == 0, rng))
+    fixed = [dict(r, gross_revenue=max(r["gross_revenue"], 0.0)) for r in filled]
+    return fixed, report
+
+
+def test_basic_rules_match_brute_force(spark):
+    rows = make_rows()
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], SCHEMA)
+    fixed, report = run_suite(df, passes=1, rules="basic")
+    want_rows, want_report = brute_force_basic(rows)
+    assert sorted((r.rule, r.ok, r.n_failing) for r in report.collect()) == sorted(want_report)
+    got = sorted((str(r.transaction_key), r.date_key, r.gross_revenue) for r in fixed.collect())
+    assert got == sorted((str(r["transaction_key"]), r["date_key"], r["gross_revenue"]) for r in want_rows)
