@@ -168,7 +168,11 @@ def star_fact(wide: DataFrame, categories: DataFrame) -> DataFrame:
     The category dimension holds at most one row per category of the classifier
     terms (a fixed configuration), so it is broadcast without a size check.
     """
-    keyed = wide.filter(F.col("transaction_id").isNotNull())
+    # Only the fact's own columns go into the keep-first aggregate: fields inside its
+    # struct cannot be pruned later, and every one of them is sorted on the map side.
+    needed = ["transaction_id", *LANDING_ORDER, "product_category_mapped",
+              *[c for c in STAR_FACT_COLUMNS if c not in ("product_category_id",)]]
+    keyed = wide.filter(F.col("transaction_id").isNotNull()).select(*needed)
     first = first_per_key(keyed, ["transaction_id"])
     cats = F.broadcast(categories)
     joined = first.join(cats, "product_category_mapped", "inner")
