@@ -49,11 +49,3 @@ def round_half_up(c: Column, places: int = 2) -> Column:
 def round_half_even(c: Column, places: int = 2) -> Column:
     """Round half to even (banker's rounding) and return a double."""
     return F.bround(c, places).cast("double")
-
-
-def exact_sum(c: Column) -> Column:
-    return F.sum(exact(c))
-
-
-def exact_avg(c: Column) -> Column:
-    return F.avg(exact(c))

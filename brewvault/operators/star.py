@@ -21,14 +21,3 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     return df.agg(
         (F.count_if(F.col(key).isNull()) + F.count(key) - F.count_distinct(key)).cast("bigint").alias("n")
     )
-
-
-def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, null_counts: bool) -> DataFrame:
-    """Fact rows whose ``fk`` finds no ``dim_key`` row (null ``fk`` counts when
-    ``null_counts``). The fact is reduced to one row per key value before the join,
-    so only the distinct key values meet the dimension."""
-    per_key = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-    joined = per_key.join(keys, per_key[fk] == keys["_k"], "left")
-    miss = F.col("_k").isNull() & (F.lit(True) if null_counts else F.col(fk).isNotNull())
-    return joined.agg(F.coalesce(F.sum(F.when(miss, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("n"))

@@ -103,3 +103,20 @@ def test_warehouse_refresh_is_all_or_nothing(spark, scratch_dir):
     assert again.table("a").count() == 3 and again.table("b").count() == 5
     again.replace({"a": spark.range(4)})
     assert Warehouse(spark, wh.root).table("a").count() == 4
+
+
+def test_landing_records_runs_and_keeps_table_on_failure(spark, scratch_dir):
+    from brewvault.sources.landing import land_table
+    from brewvault.sources.warehouse import read_audit
+
+    wh = Warehouse(spark, os.path.join(scratch_dir, "raw"))
+    sales = spark.read.parquet(os.path.join(data_root("sf0.001"), "coffee_transactions.parquet"))
+    land_table(spark, wh, "raw_sales", sales, "raw_load")
+    failing = sales.withColumn("transaction_id", F.raise_error(F.lit("landing failed")).cast("bigint"))
+    with pytest.raises(Exception):
+        land_table(spark, Warehouse(spark, wh.root), "raw_sales", failing, "raw_load")
+    assert Warehouse(spark, wh.root).table("raw_sales").count() == sales.count()
+    runs = {r.status: r for r in read_audit(spark, wh.root).collect()}
+    assert runs["success"].rows == sales.count() and runs["success"].cols == 14
+    assert runs["success"].stage == "raw_load" and runs["success"].exec_seconds > 0
+    assert "landing failed" in runs["failed"].message
