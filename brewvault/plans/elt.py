@@ -498,7 +498,9 @@ def elt_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
     uniqueness and foreign-key constraint on the staged tables; on a violation nothing
     becomes visible and the failed run names the constraint. Returns the fact."""
     wh = Warehouse(spark, warehouse_root(spark, "elt_star"))
-    tables = star_tables(spark, root)
+    # The wide rows and the day/category pairs are stored once, so the raw sales are
+    # parsed twice (pairs, wide rows) rather than once per table written.
+    tables = star_tables(spark, root, stored=True)
     try:
         with audited(spark, wh.root, "load") as info:
             staged = {}
