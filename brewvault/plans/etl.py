@@ -64,7 +64,7 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     ).first()
     medians = {c: fit[c] for c in IMPUTE_NUMERIC}
 
-    # Impute, parse dates, exclude categories, clip and scale, encode.
+    # Impute, parse dates, exclude categories, clip and scale.
     imputed = impute_missing(typed.drop("_n"), medians=medians)
     dated = imputed.withColumn("sale_date", single_format_date(F.col("transaction_date"), slash))
     kept = exclude_categories(dated, ETL)
@@ -72,12 +72,11 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     # The encoding's values are fitted here; the columns are added to the final rows, as
     # no later step reads them.
     categories = one_hot_values(scaled, "product_category")
-    encoded = scaled
 
     # Signal, calendar and measures.
     daily = daily_signal_mean(read_pulls(spark, root)).drop("n_readings")
     daily = daily.withColumns({"trend_avg": trend_avg_skip(), "trend_max": trend_max_skip()})
-    joined = join_daily(encoded, daily)
+    joined = join_daily(scaled, daily)
     cal = calendar_columns(F.col("sale_date"), week_starts_sunday=False)
     revenue = gross_revenue_etl(F.col("unit_price"), F.col("transaction_qty"))
     feats = joined.withColumns({**cal, "gross_revenue": revenue}).withColumn(
