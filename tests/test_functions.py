@@ -195,3 +195,20 @@ def test_row_helpers_do_not_use_python_udfs(spark):
                                              regex_category(F.col("v"), REGEX_TERMS))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_timeframe_fails_when_no_date_parses(spark):
+    from brewvault.plans.prepare import timeframe
+    from brewvault.sources.landing import interest_window
+
+    ok = spark.createDataFrame([(dt.date(2024, 1, 5),), (dt.date(2024, 2, 1),), (None,)], "sale_date date")
+    r = timeframe(ok).collect()[0]
+    assert (r.start_date, r.end_date, r.timeframe) == (dt.date(2024, 1, 5), dt.date(2024, 2, 1), "2024-01-05 2024-02-01")
+    with pytest.raises(Exception):
+        timeframe(spark.createDataFrame([(None,)], "sale_date date")).collect()
+    sales = spark.createDataFrame([("bad",), (None,)], "transaction_date string")
+    pulls = spark.createDataFrame([(dt.date(2024, 1, 5), 1, 2, 3, 4)],
+                                  "date date, coffee int, bakery int, tea int, chocolate int")
+    rows, _ = interest_window(sales, pulls)
+    with pytest.raises(Exception):
+        rows.collect()
