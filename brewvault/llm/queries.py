@@ -11,6 +11,7 @@ from brewvault.llm.packing import pack, token_pieces
 from brewvault.llm.pii import BASE as PII_BASE
 from brewvault.llm.pii import find_personal_data
 from brewvault.llm.quality_rules import learn_quality_rules, with_verdict
+from brewvault.llm.repeated_passages import remove_repeated_passages
 from brewvault.llm.secret_scan import BASE as SECRET_BASE
 from brewvault.llm.secret_scan import find_secrets, secret_model
 from brewvault.llm.shards import balanced_shards
@@ -95,3 +96,10 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return find_test_items(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses because an earlier one already has it."""
+    return remove_repeated_passages(documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
