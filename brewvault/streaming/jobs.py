@@ -23,12 +23,20 @@ from brewvault.streaming.batches import BatchLog, stream_base
 _COUNT = DecimalType(20, 0)
 
 
+# Files of one batch unless a caller says otherwise, so that a first run over a large
+# table goes in steps.
+FILES_PER_BATCH = 1_000
+
+
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed sales lines as a file stream with the table's schema."""
+    """Landed sales lines as a file stream with the table's schema.
+
+    A file counts however old it is when it arrives; by default Spark would skip files more
+    than a week older than the newest one seen.
+    """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(path).isDirectory():
