@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewvault.operators.quantiles import exact_percentiles
+
 CLIP_COLUMNS = ("unit_price", "transaction_qty")
 
 # Rank accuracy of approximate quartiles: the rank error is at most n / accuracy.
@@ -33,21 +35,9 @@ def _fences(q1, q3, vmin=None, vmax=None) -> Fences:
 
 def fit_fences(df: DataFrame, columns: Sequence[str] = CLIP_COLUMNS) -> dict[str, Fences]:
     """Exact quartiles (linear interpolation at p(n-1)) and the value range of each
-    column, fitted in a single aggregate."""
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias(f"{c}__q"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    row = df.agg(*aggs).first()
-    out = {}
-    for c in columns:
-        q = row[f"{c}__q"]
-        out[c] = _fences(q[0] if q else None, q[1] if q else None, row[f"{c}__min"], row[f"{c}__max"])
-    return out
+    column; the range is given by the percentiles 0 and 1."""
+    found = exact_percentiles(df, {c: [0.25, 0.75, 0.0, 1.0] for c in columns})
+    return {c: _fences(*(q or [None] * 4)) for c, q in found.items()}
 
 
 def clip_and_scale(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewvault.operators.quantiles import exact_percentiles
+
 IMPUTE_NUMERIC = ("transaction_qty", "store_id", "product_id", "unit_price")
 IMPUTE_TEXT = (
     "transaction_date",
@@ -20,10 +22,9 @@ FILL_TEXT = "unknown"
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for an even count), fitted in one
-    aggregate over all rows; None for a column with no value."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact medians (mean of the two middle values for an even count) over all rows; None
+    for a column with no value."""
+    return {c: q and q[0] for c, q in exact_percentiles(df, {c: [0.5] for c in columns}).items()}
 
 
 def impute_missing(

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from brewvault.operators.quantiles import exact_percentiles
 from brewvault.operators.dedup import first_per_key
 from brewvault.presets import LANDING_ORDER
 from brewvault.session import materialize
@@ -143,7 +144,7 @@ def run_pass(rows: DataFrame, label: str = "dq_pass") -> PassResult:
     )
     fixed = materialize(repair_referential(repair_datatype(repair_range(repair_not_null(observed)))), label)
     stats = obs.get
-    q = fixed.agg(F.percentile(rev(), F.array(F.lit(0.5), F.lit(0.99))).alias("q")).first().q
+    q = exact_percentiles(fixed, {"gross_revenue": [0.5, 0.99]})["gross_revenue"]
     median, p99 = (q[0], q[1]) if q else (None, None)
     dist_ok = distribution_ok(median, p99)
     n_capped = 0

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewvault.operators.quantiles import exact_percentiles
 from brewvault.functions.dates import date_key, single_format_date
 from brewvault.functions.measures import gross_revenue_etl
 from brewvault.functions.numbers import exact, price_strict
@@ -161,8 +162,7 @@ SELECT 'referential_integrity', 'date_key <-> transaction_date',
 
 def distribution(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Report and repaired rows of the distribution rule (exact percentiles)."""
-    row = rows.agg(F.percentile(F.col("gross_revenue"), F.array(F.lit(0.5), F.lit(0.99))).alias("q")).first()
-    median, p99 = (row.q[0], row.q[1]) if row.q else (None, None)
+    median, p99 = exact_percentiles(rows, {"gross_revenue": [0.5, 0.99]})["gross_revenue"] or (None, None)
     ok = dq.distribution_ok(median, p99)
     fixed = rows if ok or p99 is None else dq.cap_revenue(rows, p99)
     n_capped = F.lit(0).cast("bigint") if ok or p99 is None else F.count_if(F.col("gross_revenue") > F.lit(p99))
