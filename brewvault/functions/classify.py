@@ -2,7 +2,7 @@
 
 The rules are rows of the ``category_terms`` configuration table: a term, the category
 it assigns, the category's priority and a match mode. They are read once (the table is
-fixed configuration, checked to stay small) and compiled into one native ``CASE WHEN``
+fixed configuration) and compiled into one native ``CASE WHEN``
 expression, so classification runs inside whole-stage codegen with no Python per row.
 """
 
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from brewvault.functions.text import WHITE_SPACE
 
-# Upper bound on the number of classifier terms read into the plan.
-MAX_TERMS = 10_000
-
 # Characters that may not touch a whole-word match: letters and digits of any
 # script, and the underscore.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
@@ -37,11 +34,8 @@ def load_terms(terms: DataFrame, scheme: str) -> list[Term]:
     rows = (
         terms.filter(F.col("scheme") == scheme)
         .select("category", "priority", "match", "term", "term_id")
-        .limit(MAX_TERMS + 1)
         .collect()
     )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} classifier terms for scheme {scheme!r}")
     out = [Term(r.category, int(r.priority), r.match, r.term, int(r.term_id)) for r in rows]
     return sorted(out, key=lambda t: (t.priority, t.category, t.term_id))
 
@@ -87,16 +81,20 @@ def regex_category(c: Column, terms: list[Term]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def _any(tests: list[Column]) -> Column:
+    """Whether one of many tests holds, halved at each step so that the expression stays
+    shallow."""
+    half = len(tests) // 2
+    return _any(tests[:half]) | _any(tests[half:]) if half else tests[0]
+
+
 def keyword_category(c: Column, terms: list[Term]) -> Column:
     """Load-first classifier: literal substring match on the lower-cased, untrimmed
     text (null read as empty) in priority order; null when nothing matches."""
     t = F.lower(F.coalesce(c, F.lit("")))
     expr = None
     for category, ts in _grouped(terms):
-        cond = None
-        for x in ts:
-            hit = t.contains(x.term)
-            cond = hit if cond is None else (cond | hit)
+        cond = _any([t.contains(x.term) for x in ts])
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     if expr is None:
         return F.lit(None).cast("string")

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most distinct values a column may have to be one-hot encoded (one column each).
-MAX_ONE_HOT_VALUES = 1_000
-
 
 def one_hot_names(column: str, values: list[str]) -> list[str]:
     """Column names ``<column>_<value>`` with the value's case and spaces kept.
@@ -25,24 +22,16 @@ def one_hot_names(column: str, values: list[str]) -> list[str]:
     return names
 
 
-def one_hot_values(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES) -> list[str]:
-    """The sorted distinct non-null values of ``column`` (at most ``max_values``)."""
-    values = [
-        r[0]
-        for r in df.select(column).distinct().filter(F.col(column).isNotNull())
-        .limit(max_values + 1).collect()
-    ]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values to encode")
-    return sorted(values)
+def one_hot_values(df: DataFrame, column: str) -> list[str]:
+    """The sorted distinct non-null values of ``column``; each becomes a column."""
+    return sorted(r[0] for r in df.select(column).distinct().filter(F.col(column).isNotNull()).collect())
 
 
-def one_hot(df: DataFrame, column: str, max_values: int = MAX_ONE_HOT_VALUES,
-            values: list[str] | None = None) -> DataFrame:
+def one_hot(df: DataFrame, column: str, values: list[str] | None = None) -> DataFrame:
     """Replace ``column`` with one Boolean column per distinct non-null value, in sorted
     order (``values`` when given, fitted on ``df`` otherwise). A null value is False in
     every column."""
-    values = one_hot_values(df, column, max_values) if values is None else values
+    values = one_hot_values(df, column) if values is None else values
     names = one_hot_names(column, values)
     flags = [F.coalesce(F.col(column) == F.lit(v), F.lit(False)).alias(n) for v, n in zip(values, names)]
     keep = [F.col(c) for c in df.columns if c != column]

@@ -19,12 +19,13 @@ def land_table(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, sta
     with audited(spark, wh.root, stage, details=details or {}) as info:
         try:
             path = wh.stage(name, df)
+            landed = spark.read.parquet(path)
+            # Counted before the commit: a run that fails here has replaced nothing.
+            info.update(output_file=path, rows=count_rows(landed), cols=len(landed.columns))
             wh.commit()
         except Exception:
             wh.abort()
             raise
-        landed = spark.read.parquet(path)
-        info.update(output_file=path, rows=count_rows(landed), cols=len(landed.columns))
     return wh.table(name)
 
 

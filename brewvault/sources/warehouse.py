@@ -175,7 +175,7 @@ def audited(spark: SparkSession, root: str, stage: str, **fields):
         yield info
     except Exception as exc:
         record_run(spark, root, {**info, "stage": stage, "status": "failed",
-                                 "exec_seconds": time.monotonic() - start, "message": str(exc)[:4000]})
+                                 "exec_seconds": time.monotonic() - start, "message": str(exc)})
         raise
     record_run(spark, root, {**info, "stage": stage, "status": "success",
                              "exec_seconds": time.monotonic() - start})
