@@ -8,7 +8,7 @@ zero at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -16,6 +16,24 @@ from brewvault.functions.numbers import exact, round_half_up
 
 _COUNT = DecimalType(20, 0)
 
+# Order of each report's rows; a leading minus sign means descending. Reports of one row
+# are left out.
+REPORT_ORDER = {
+    "revenue_by_month": ("year", "month"),
+    "revenue_by_category": ("-revenue", "product_category_mapped"),
+    "avg_rev_per_unit_by_category": ("-avg_rev_per_unit", "product_category_mapped"),
+    "weekend_vs_weekday": ("is_weekend",),
+    "top_revenue_days": ("-revenue", "sale_date"),
+    "trend_vs_revenue_daily": ("sale_date",),
+    "category_trend_avg": ("-avg_trend_for_product", "product_category_mapped"),
+    "monthly_category_revenue": ("year", "month", "-revenue", "product_category_mapped"),
+}
+
+
+def report_order(name: str) -> list[Column]:
+    """The sort expressions of a report's rows."""
+    return [F.col(c[1:]).desc() if c[0] == "-" else F.col(c).asc() for c in REPORT_ORDER.get(name, ())] or [F.lit(0)]
+
 
 def _mean(total, n):
     return total / n.cast(_COUNT)

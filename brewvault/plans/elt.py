@@ -231,21 +231,24 @@ def star_tables(spark: SparkSession, root: str, stored: bool = False) -> dict[st
     }
 
 
-def constraint_report(tables: dict[str, DataFrame], candidate_fact: DataFrame) -> DataFrame:
+def constraint_report(
+    tables: dict[str, DataFrame], candidate_fact: DataFrame, trend_keys: dict[str, list[str]] | None = None
+) -> DataFrame:
     """Violations of the star's key, uniqueness, not-null and foreign-key constraints.
 
     The fact side is read once: one aggregate with two grouping sets counts rows per
     transaction key (for the key check) and per foreign-key combination (for the
-    reference checks); only those per-key counts meet the dimensions.
+    reference checks); only those per-key counts meet the dimensions. ``trend_keys`` names
+    the trend dimension and its unique columns.
     """
-    d, c, t = tables["dim_date"], tables["dim_product_category"], tables["dim_trend_daily"]
+    (trend, keys), = (trend_keys or {"dim_trend_daily": ["trend_id", "trend_date"]}).items()
+    d, c, t = tables["dim_date"], tables["dim_product_category"], tables[trend]
     fact_checks = _fact_constraint_counts(candidate_fact, d, c, t)
     checks = [
         ("dim_date.date_key", key_violations(d, "date_key")),
         ("dim_product_category.product_category_id", key_violations(c, "product_category_id")),
         ("dim_product_category.product_category_mapped", key_violations(c, "product_category_mapped")),
-        ("dim_trend_daily.trend_id", key_violations(t, "trend_id")),
-        ("dim_trend_daily.trend_date", key_violations(t, "trend_date")),
+        *[(f"{trend}.{k}", key_violations(t, k)) for k in keys],
     ]
     out = fact_checks
     for name, df in checks:
@@ -286,8 +289,9 @@ def candidate_fact(wide: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
-    """Key, uniqueness, not-null and foreign-key violations of the load-first star."""
-    tables = star_tables(spark, root)
+    """Key, uniqueness, not-null and foreign-key violations of the load-first star. The
+    wide rows and the dimensions' source are stored once and read by every check."""
+    tables = star_tables(spark, root, stored=True)
     return constraint_report(tables, candidate_fact(tables["_wide"], tables["dim_product_category"]))
 
 
@@ -493,25 +497,29 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
+def require_constraints(report: DataFrame) -> None:
+    """Raise ConstraintViolation with the names of all violated constraints."""
+    bad = [r.constraint_name for r in report.collect() if not r.ok]
+    if bad:
+        raise ConstraintViolation("constraint violated: " + ", ".join(bad))
+
+
 def elt_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Write the load-first star (dimensions before the fact) after checking every key,
     uniqueness and foreign-key constraint on the staged tables; on a violation nothing
     becomes visible and the failed run names the constraint. Returns the fact."""
     wh = Warehouse(spark, warehouse_root(spark, "elt_star"))
-    # The wide rows and the day/category pairs are stored once, so the raw sales are
-    # parsed twice (pairs, wide rows) rather than once per table written.
-    tables = star_tables(spark, root, stored=True)
     try:
         with audited(spark, wh.root, "load") as info:
+            # The wide rows and the day/category pairs are stored once, so the raw sales are
+            # parsed twice (pairs, wide rows) rather than once per table written.
+            tables = star_tables(spark, root, stored=True)
             staged = {}
             for name in ("dim_date", "dim_product_category", "dim_trend_daily", "fact_sales"):
                 staged[name] = spark.read.parquet(wh.stage(name, tables[name]))
-            report = constraint_report(staged, staged["fact_sales"]).collect()
-            bad = [r.constraint_name for r in report if not r.ok]
-            if bad:
-                raise ConstraintViolation("constraint violated: " + ", ".join(bad))
-            wh.commit()
+            require_constraints(constraint_report(staged, staged["fact_sales"]))
             info.update(rows=count_rows(staged["fact_sales"]), cols=len(STAR_FACT_COLUMNS))
+            wh.commit()
     except Exception:
         wh.abort()
         raise

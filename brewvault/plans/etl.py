@@ -15,12 +15,14 @@ from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_
 from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
-from brewvault.operators.impute import IMPUTE_NUMERIC, impute_missing
+from brewvault.operators.impute import IMPUTE_NUMERIC, fit_medians, impute_missing
 from brewvault.operators.signals import daily_signal_mean, trend_avg_skip, trend_max_skip
+from brewvault.operators.reports import report_order
 from brewvault.operators.star import dense_ids
 from brewvault.functions.numbers import price_strict
 from brewvault.operators.typing import clean_text_columns, key_text
 from brewvault.plans.common import regex_terms
+from brewvault.plans.elt import constraint_report, require_constraints
 from brewvault.plans.prepare import first_date_is_slash
 from brewvault.plans.quality import run_suite
 from brewvault.plans.reports import report_suite
@@ -43,7 +45,9 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     sales = read_sales(spark, root)
     if "transaction_id" not in sales.columns:
         # Without a till id, a content key of the sale's own fields identifies it.
-        present = [c for c in SURROGATE_KEY_COLUMNS if c in sales.columns] or sales.columns[:3]
+        present = [c for c in SURROGATE_KEY_COLUMNS if c in sales.columns]
+        if not present:
+            raise ValueError("sales have neither an id nor a field to tell them apart: " + ", ".join(sales.columns))
         sales = sales.withColumn("transaction_id", content_key(present))
     slash = first_date_is_slash(sales)
     terms = regex_terms(spark, root)
@@ -54,15 +58,13 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     first = materialize(first, "etl_first_rows")
     typed = typed_first_rows(first).withColumn("transaction_key", key_text(F.col("transaction_id")))
 
-    # Medians, the run's counts and the unmapped rows that survive the exclusion, in
-    # one aggregate over the stored first rows.
+    # The run's counts and the unmapped rows that survive the exclusion.
     excluded = F.lower(F.coalesce(F.col("product_category"), F.lit(""))).isin(*ETL.excluded_categories)
     fit = typed.agg(
-        *[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in IMPUTE_NUMERIC],
         F.sum(F.col("_n") - 1).alias("_dup"),
         F.count_if(~excluded & F.col("product_category_mapped").isNull()).alias("_unmapped"),
     ).first()
-    medians = {c: fit[c] for c in IMPUTE_NUMERIC}
+    medians = fit_medians(typed, IMPUTE_NUMERIC)
 
     # Impute, parse dates, exclude categories, clip and scale.
     imputed = impute_missing(typed.drop("_n"), medians=medians)
@@ -114,12 +116,13 @@ def etl_enrich_sales(spark: SparkSession, root: str) -> DataFrame:
             # Partitioned by month, so date-bounded reads prune folders.
             path = wh.stage("enriched_sales", rows, partition_by=["year", "month"])
             wh.stage("dq_report", report)
+            # Counted before the commit: a run that fails here has replaced nothing.
+            out = spark.read.parquet(path)
+            info.update(output_file=path, rows=count_rows(out), cols=len(out.columns), details=counts)
             wh.commit()
         except Exception:
             wh.abort()
             raise
-        out = spark.read.parquet(path)
-        info.update(output_file=path, rows=count_rows(out), cols=len(out.columns), details=counts)
     return wh.table("enriched_sales").select(*rows.columns)
 
 
@@ -219,14 +222,19 @@ def etl_star(rows: DataFrame) -> dict[str, DataFrame]:
 
 def etl_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Transform-first load: date, category and value-keyed trend dimensions, the
-    seven-column fact and the daily category mart, replaced together. Returns the fact."""
+    seven-column fact and the daily category mart, replaced together after the same key
+    and reference checks as the load-first star. Returns the fact."""
     rows = _enriched_rows(spark, root)
     wh = Warehouse(spark, warehouse_root(spark, "etl_star"))
     with audited(spark, wh.root, "load") as info:
-        tables = etl_star(rows)
-        wh.replace(tables)
-        info.update(rows=count_rows(wh.table("fact_sales")), cols=len(FACT_COLUMNS),
-                    details={"tables": list(tables)})
+        try:
+            staged = {name: spark.read.parquet(wh.stage(name, table)) for name, table in etl_star(rows).items()}
+            require_constraints(constraint_report(staged, staged["fact_sales"], {"dim_trend": ["trend_id"]}))
+            info.update(rows=count_rows(staged["fact_sales"]), cols=len(FACT_COLUMNS), details={"tables": list(staged)})
+            wh.commit()
+        except Exception:
+            wh.abort()
+            raise
     return wh.table("fact_sales")
 
 
@@ -242,7 +250,7 @@ def etl_star_reports(spark: SparkSession, root: str) -> DataFrame:
     for name, df in suite.items():
         part = df.select(
             F.lit(name).alias("query_name"),
-            F.row_number().over(Window.orderBy(*df.columns)).cast("int").alias("row_number"),
+            F.row_number().over(Window.orderBy(*report_order(name))).cast("int").alias("row_number"),
             F.to_json(F.struct(*df.columns)).alias("row_json"),
         )
         out = part if out is None else out.unionByName(part)

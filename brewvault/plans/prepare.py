@@ -405,9 +405,10 @@ def timeframe(dated: DataFrame) -> DataFrame:
     """Earliest and latest sale date as one row; the job fails when none parses."""
     agg = dated.agg(F.min("sale_date").alias("s"), F.max("sale_date").alias("e"))
     fail = F.raise_error(F.lit("no sale date parses: cannot derive the sales timeframe"))
-    start = F.when(F.col("s").isNull(), fail.cast("date")).otherwise(F.col("s"))
+    # A filter, so that the check also runs when nobody reads the dates.
+    agg = agg.where(F.when(F.col("s").isNull(), fail.cast("boolean")).otherwise(F.lit(True)))
     return agg.select(
-        start.alias("start_date"),
+        F.col("s").alias("start_date"),
         F.col("e").alias("end_date"),
         F.concat_ws(" ", F.date_format("s", "yyyy-MM-dd"), F.date_format("e", "yyyy-MM-dd")).alias("timeframe"),
     )
