@@ -16,6 +16,7 @@ MODULES = (
     "brewvault.plans.quality",
     "brewvault.plans.profiles",
     "brewvault.plans.runs",
+    "brewvault.plans.landing_reports",
     "brewvault.sources.landing",
     "brewvault.streaming.jobs",
 )
