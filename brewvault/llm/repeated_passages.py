@@ -29,8 +29,10 @@ SEGMENT, BLOCK = 64, 1 << 20
 # Distinct segments under one key that one suffix array takes. Keys with more are compared
 # string by string instead, spread over all tasks.
 CROWDED = 5_000
+# Bytes of text that one task compares at a time.
+CHUNK_BYTES = 1 << 24
 # Bytes of segments in one suffix array.
-ARRAY_BYTES = 1 << 21
+ARRAY_BYTES = 1 << 18
 
 
 def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,27 +63,54 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) if x else none for x in (keys, starts, lengths))
 
 
-def _segment_rows(docs: DataFrame, contents: bool) -> DataFrame:
-    """Segments of all documents (``doc_id``, ``text_id``, ``data``); without ``contents`` only
-    each document's distinct keys."""
+def _shared_segments(docs: DataFrame) -> DataFrame:
+    """Segments of ``docs`` (``doc_id``, ``text_id``, ``data``) whose key also occurs in another
+    document: (``key``, ``content``, ``doc_id``, ``text_id``, ``start``, ``length``).
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = []
-                for doc, text, data in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
-                    key, start, length = segments(data)
-                    if not contents:
-                        rows.append((np.unique(key),))
-                        continue
-                    pieces = (data[s : s + n] for s, n in zip(start.tolist(), length.tolist()))
-                    content = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(key)).view(np.int64)
-                    rows.append((key, content, np.full(len(key), doc), np.full(len(key), text), start, length))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*rows)], names)
-
-    names = ["key", "content", "doc_id", "text_id", "start", "length"][: 6 if contents else 1]
-    return docs.mapInArrow(cut, ", ".join(f"{n} bigint" for n in names))
+    Documents are dealt into chunks of bounded size. A chunk sends each of its keys once,
+    packed with others, however many of its documents have it, and gets back those that
+    are shared; only then are segments written as rows.
+    """
+    total = docs.agg(F.sum(F.length("data"))).first()[0] or 0
+    chunks = total // CHUNK_BYTES + 1
+    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(chunks)))
+
+    def offer(table: pa.Table) -> pa.Table:
+        found = [np.unique(segments(d.as_py())[0]) for d in table["data"]]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        # Two documents of one chunk suffice to share a key: it is then sent twice.
+        keys = np.repeat(keys, np.minimum(counts, 2))
+        bucket = keys.view(np.uint64) % np.uint64(chunks)
+        order = np.argsort(bucket, kind="stable")
+        names, first = np.unique(bucket[order], return_index=True)
+        packed = [k.tobytes() for k in np.split(keys[order], first[1:])]
+        chunk = [table["chunk"][0].as_py()] * len(names)
+        return pa.table({"bucket": names.astype(np.int64), "chunk": pa.array(chunk, pa.int64()), "keys": pa.array(packed, pa.binary())})
+
+    def match(table: pa.Table) -> pa.Table:
+        packed = [np.frombuffer(k.as_buffer(), np.int64) for k in table["keys"]]
+        keys, counts = np.unique(np.concatenate(packed), return_counts=True)
+        shared = keys[counts > 1]
+        answers = [np.intersect1d(k, shared).tobytes() for k in packed]
+        return pa.table({"chunk": table["chunk"], "keys": pa.array(answers, pa.binary())})
+
+    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
+        # Sorted, with the largest number as a last entry that every search can land on.
+        shared = np.unique(np.concatenate([np.array([np.iinfo(np.int64).max]), *[np.frombuffer(k.as_buffer(), np.int64) for k in right["keys"]]]))
+        rows = [(np.empty(0, np.int64),) * len(names)]
+        for doc, text, data in zip(*(left[c].to_pylist() for c in ("doc_id", "text_id", "data"))):
+            found = segments(data)
+            known = shared[np.searchsorted(shared, found[0])] == found[0]
+            key, start, length = (x[known] for x in found)
+            pieces = (data[s : s + n] for s, n in zip(start.tolist(), length.tolist()))
+            content = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(key)).view(np.int64)
+            rows.append((key, content, np.full(len(key), doc), np.full(len(key), text), start, length))
+        return pa.table({n: pa.array(np.concatenate(c), pa.int64()) for n, c in zip(names, zip(*rows))})
+
+    names = ["key", "content", "doc_id", "text_id", "start", "length"]
+    offers = dealt.select("chunk", "data").groupBy("chunk").applyInArrow(offer, "bucket bigint, chunk bigint, keys binary")
+    answers = offers.groupBy("bucket").applyInArrow(match, "chunk bigint, keys binary")
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, ", ".join(f"{n} bigint" for n in names))
 
 
 def _repeats_in_groups(rows: DataFrame) -> DataFrame:
@@ -91,11 +120,21 @@ def _repeats_in_groups(rows: DataFrame) -> DataFrame:
     names = ["doc_id", "text_id", "start", "at", "end"]
 
     def analyse(held: list[tuple]) -> pa.RecordBatch:
-        docs, found = np.array([r[1] for r in held]), set()
-        for length, owner, place in maximal_repeats([r[-1] for r in held], WIDTH):
+        docs, texts = np.array([r[1] for r in held]), [r[-1] for r in held]
+        begin = np.cumsum([0, *[len(t) + 1 for t in texts]])
+        # Steps up and down at the ends of every repeat; where they add up to more than
+        # zero, a byte is covered. The byte after each text stays free.
+        steps = np.zeros(begin[-1] + 1, dtype=np.int64)
+        for length, owner, place in maximal_repeats(texts, WIDTH):
             later = docs[owner] > docs[owner].min()
-            found.update((*held[i][1:4], at, at + length) for i, at in zip(owner[later].tolist(), place[later].tolist()))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 5)], names)
+            at = begin[owner[later]] + place[later]
+            steps[at] += 1
+            steps[at + length] -= 1
+        edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
+        owner = np.searchsorted(begin, edges[::2], side="right") - 1
+        spans = [edges[::2] - begin[owner], edges[1::2] - begin[owner]]
+        own = np.array([r[1:4] for r in held], dtype=np.int64)[owner]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*own.T, *spans)], names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -145,8 +184,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     copies = materialize(digests.join(first, "digest").where("doc_id > first").select(*one).distinct(), "copies")
     distinct = long.join(broadcast_if_small(copies), one, "left_anti")
 
-    keys = _segment_rows(distinct, contents=False).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    shared = materialize(_segment_rows(distinct, contents=True).join(keys, "key"), "shared-segments")
+    shared = materialize(_shared_segments(distinct), "shared-segments")
     holder = materialize(
         shared.groupBy("key", "content").agg(F.min(F.struct("doc_id", "text_id", "start", "length")).alias("at")).select("key", "content", "at.*"),
         "distinct-segments",
