@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_-]{7,}")
 
-# Texts read for the labelled samples, and the score from which a token counts as random.
+# Texts expected in the labelled samples, and the score from which a token counts as random.
 SAMPLE_TEXTS = 5_000
 MIN_SCORE = 0.5
 
@@ -53,7 +53,7 @@ def all_spans(text: str, model: RandomnessModel) -> list[tuple[int, int, str]]:
 
 
 def labelled_sample(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
-    """(random strings, ordinary identifiers) from at most ``texts`` texts, chosen by hash.
+    """(random strings, ordinary identifiers) from a random sample of about ``texts`` texts.
 
     The values of confirmed credential formats are the random strings; identifiers outside
     every such span are the ordinary ones.
@@ -71,7 +71,9 @@ def labelled_sample(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEX
                 labels += [True] * len(secrets) + [False] * len(plain)
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.string()), pa.array(labels, pa.bool_())], ["token", "random"])
 
-    chosen = docs.where(F.length(text) > 0).select(F.col(text).alias("t")).orderBy(F.xxhash64("t"), "t").limit(texts)
+    # Each task draws its own share, so no texts move between machines.
+    share = min(1.0, texts / max(1, docs.count()))
+    chosen = docs.select(F.col(text).alias("t")).sample(share, seed=7).where("length(t) > 0")
     rows = chosen.mapInArrow(split, "token string, random boolean").distinct().orderBy(F.xxhash64("token")).limit(20 * texts).collect()
     return [r.token for r in rows if r.random], [r.token for r in rows if not r.random]
 
