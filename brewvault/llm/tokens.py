@@ -36,7 +36,7 @@ def _tokenizer(content: str) -> Tokenizer:
 
 
 # Encoded words kept per Python worker, and the length up to which a word is kept.
-KEPT_WORDS, KEPT_LENGTH = 500_000, 64
+KEPT_WORDS, KEPT_LENGTH = 1_500_000, 64
 _words: dict[str, bytes] = {}
 
 # The tokenizer never joins what stands before a single space with what follows it.
