@@ -7,8 +7,8 @@ full sets.
 
 Groups of copies never expand into all their pairs. Documents with equal shingle sets
 become one node. Within a band bucket every node is first compared with one centre only;
-the components found that way leave few buckets with more than one component, and only
-nodes of different components are compared there.
+the components found that way leave few buckets with more than one component. There, only
+nodes of different components that share rare shingles are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -104,15 +104,21 @@ def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return rows.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, bits array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
-    pairs = materialize(pairs, "candidate-pairs")
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The full shingle sets of ``nodes`` (column ``node``), as packed 64-bit hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(shingle_hashes(word_hashes(t.as_py()))).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 
+    texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text")).join(nodes, "node", "left_semi")
+    return materialize(texts.mapInArrow(sets, "node bigint, shingles binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -122,15 +128,47 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFr
                 linked.append(100 * both >= SIMILARITY * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text")).join(nodes, "node", "left_semi")
-    stored = materialize(texts.mapInArrow(sets, "node bigint, shingles binary"), "shingle-sets")
-    side = lambda name: stored.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a bigint, b bigint")
     )
 
 
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of ``nodes`` (``node``, ``label``) with different labels that can
+    still be similar enough, judged by their rarest common shingle.
+
+    With the shingles of every set in one order, rare ones first, all that two sets share
+    lies at or behind their first common shingle. A pair is ruled out if too few shingles
+    follow it in either set. Edited copies of one text share its frequent shingles, which
+    come last, so they do not meet unless they share edits too. No similar pair is lost.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, label, packed in zip(*batch.columns):
+                found = np.frombuffer(packed.as_buffer(), np.int64)
+                for at in range(0, len(found), 1 << 16):
+                    part = found[at : at + (1 << 16)]
+                    same = [pa.array(np.full(len(part), v, np.int64)) for v in (node.as_py(), label.as_py(), len(found))]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(part)], ["node", "label", "n", "shingle"])
+
+    single = sets.dropDuplicates(["node", "shingles"])
+    rows = nodes.join(single, "node").select("node", "label", "shingles").mapInArrow(unpack, "node bigint, label bigint, n bigint, shingle bigint")
+    rows = materialize(rows, "open-shingles")
+    held = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("held", "shingle")) - 1
+    # A partner has at least SIMILARITY % of the set's size and shares as much of it.
+    leading = rows.join(held, "shingle").withColumn("left", F.col("n") - place).where(f"held > 1 and left * 100 >= {SIMILARITY} * n")
+    leading = materialize(leading.select("shingle", "node", "label", "n", "left"), "leading-shingles")
+    side = lambda x: leading.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "left")])
+    return (
+        side("a").join(side("b"), "shingle").where("node_a < node_b and label_a <> label_b")
+        .where(f"least(left_a, left_b) * {100 + SIMILARITY} >= {SIMILARITY} * (n_a + n_b)")
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links, its own
     included) and ``kept`` (whether the row stands for its component), one row per input row.
@@ -160,25 +198,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     bits = lambda name: nodes.select(F.col("node").alias(name), F.col("bits").alias(f"bits_{name}"))
-    likely = stars.join(bits("a"), "a").join(bits("b"), "b").where(estimate("bits_a", "bits_b") >= ESTIMATE).select("a", "b").distinct()
-    links = materialize(_confirmed(likely, docs, key, text), "star-links")
+    alike = lambda pairs: pairs.join(bits("a"), "a").join(bits("b"), "b").where(estimate("bits_a", "bits_b") >= ESTIMATE).select("a", "b")
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    likely = materialize(alike(stars), "candidate-pairs")
+    links = materialize(_confirmed(likely, _shingle_sets(ends(likely), docs, key, text)), "star-links")
     labels = connected_components(links)
 
     # What is left: nodes of different components in one bucket.
     labelled = shared.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("label"))
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    open_rows = materialize(labelled.join(mixed, "band").join(nodes.select("node", "n", "bits"), "node"), "open-buckets")
-    side = lambda x: open_rows.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "bits")])
-    rest = (
-        side("a").join(side("b"), "band")
-        .where("label_a < label_b")
-        .where(f"least(n_a, n_b) * 100 >= {SIMILARITY} * greatest(n_a, n_b)")
-        .where(estimate("bits_a", "bits_b") >= ESTIMATE)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-        # Pairs that the first comparison has already judged.
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).join(likely, ["a", "b"], "left_anti")
-    )
-    labels = connected_components(links.unionByName(_confirmed(rest, docs, key, text)))
+    open_nodes = materialize(labelled.join(mixed, "band", "left_semi").select("node", "label").distinct(), "open-nodes")
+    sets = _shingle_sets(open_nodes, docs, key, text)
+    # Less the pairs that the first comparison has already judged.
+    rest = alike(_sharing_rare_shingles(open_nodes, sets)).join(likely, ["a", "b"], "left_anti")
+    labels = connected_components(links.unionByName(_confirmed(rest, sets)))
 
     component = nodes.select("set_id", "node").join(labels, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return (
