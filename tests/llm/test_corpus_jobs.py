@@ -58,6 +58,18 @@ def test_near_duplicates(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows if r.doc_id is not None)
 
 
+def test_near_duplicates_away_from_the_original(spark):
+    """Copies too far from their original to be linked with it, some with copies of their own."""
+    draw = random.Random(3)
+    edit = lambda text, n: " ".join(draw.choice(WORDS) if i in places else w for places in [draw.sample(range(150), n)] for i, w in enumerate(text.split(" ")))
+    one = " ".join(draw.choices(WORDS, k=150))
+    far = [edit(one, draw.choice([2, 6, 8])) for _ in range(40)]
+    texts = dict(enumerate([edit(t, 1) for t in far[::3]] + far + [one]))
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:3] for r in rows} == brute_force.duplicate_groups(texts)
+    assert 1 < sum(r.kept for r in rows) < len(texts) - 10
+
+
 @pytest.mark.parametrize("crowded", [5_000, 1])
 def test_repeated_passages(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
