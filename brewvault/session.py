@@ -1,6 +1,6 @@
 """Session-level helpers: scratch space, lineage cuts and size-checked broadcasts.
 
-Operators never change the caller's session settings. Scratch data goes under the
+Operators leave the caller's session settings as they were. Scratch data goes under the
 shared folder the cluster names in ``spark.checkpoint.dir``, never a machine-local
 temporary folder, so that a lost executor can be replaced without losing work.
 """
@@ -8,6 +8,8 @@ temporary folder, so that a lost executor can be replaced without losing work.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 # Day-grained tables (one row per calendar day) and category tables stay far below it.
 BROADCAST_MAX_ROWS = 200_000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the session."""
@@ -35,16 +39,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/brewvault-{uuid.uuid4().hex}/{label}"
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a job's shuffle files as soon as the job ends, not when the driver
+    happens to collect its garbage. The session's own setting is put back afterwards."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage of multi-step jobs (several fitted statistics in a row) so
     that each later action scans the stored rows instead of recomputing the plan, and a
-    lost executor only recomputes from the stored table.
+    lost executor only recomputes from the stored table. The job's shuffle files go once
+    the table is written: long jobs would otherwise fill the executors' disks.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    with _shuffles_freed(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
