@@ -108,7 +108,8 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
         return pa.table({n: pa.array(np.concatenate(c), pa.int64()) for n, c in zip(names, zip(*rows))})
 
     names = ["key", "content", "doc_id", "text_id", "start", "length"]
-    offers = dealt.select("chunk", "data").groupBy("chunk").applyInArrow(offer, "bucket bigint, chunk bigint, keys binary")
+    # Both passes take the same columns, so that Spark shuffles the texts once for them.
+    offers = dealt.groupBy("chunk").applyInArrow(offer, "bucket bigint, chunk bigint, keys binary")
     answers = offers.groupBy("bucket").applyInArrow(match, "chunk bigint, keys binary")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, ", ".join(f"{n} bigint" for n in names))
 
