@@ -17,6 +17,7 @@ MODULES = (
     "brewvault.plans.profiles",
     "brewvault.plans.runs",
     "brewvault.plans.landing_reports",
+    "brewvault.plans.versions",
     "brewvault.sources.landing",
     "brewvault.streaming.jobs",
 )
