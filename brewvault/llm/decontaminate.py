@@ -1,17 +1,18 @@
 """Passages of test items inside training documents.
 
-Rare word n-grams of the items are the seeds. A document that holds a seed is aligned with
-that item by the Smith-Waterman method on words, so copies with changed, added or missing
-words are found as well. The items are taken in blocks that fit in memory; every block
-meets all documents.
+All word n-grams of the items are seeds. A document that holds a seed is aligned with that
+item by the Smith-Waterman method on words, so copies with changed, added or missing words
+are found as well. Alignments that cannot reach the least score are ruled out beforehand by
+the word pairs that document and item share. The items are taken in blocks that fit in
+memory; every block meets all documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from brewvault.llm.shingles import shingle_hashes, word_hashes
 
 SEED_WORDS = 3
-# One seed, the rarest, is taken from each stretch of this many neighbouring n-grams.
-STRETCH = 3
 # Alignment score per word of the item: 1 a match, -1 a change, a word added or missing.
 MIN_SCORE = 0.5
 ITEMS_PER_BLOCK = 20_000
@@ -63,12 +62,30 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return score, end - _align(item[::-1], words[:end][::-1])[1], end
 
 
+def can_align(item_pairs: np.ndarray, pairs: np.ndarray) -> bool:
+    """Whether a text can hold an item at the least score, judged by the hashes of their word
+    pairs (those of the item sorted).
+
+    Each change, added or missing word splits the matching words into one more run at most,
+    so an alignment of score s has at least s - 1 matching pairs. They lie within twice the
+    item's length. No alignment that reaches the score is ruled out.
+    """
+    length = len(item_pairs) + 1
+    least = ceil(MIN_SCORE * length) - 1
+    at = np.minimum(np.searchsorted(item_pairs, pairs), len(item_pairs) - 1)
+    shared = np.flatnonzero(item_pairs[at] == pairs)
+    if len(shared) < least:
+        return False
+    return bool((shared[least - 1 :] - shared[: len(shared) - least + 1] < 2 * length).any())
+
+
 @dataclass(frozen=True)
 class Seeds:
     """A block of items with its seeds, sorted by hash."""
 
     ids: list
     words: list[np.ndarray]
+    pairs: list[np.ndarray]
     hashes: np.ndarray
     items: np.ndarray
 
@@ -83,8 +100,10 @@ class Seeds:
         for at in np.flatnonzero(high > low):
             for i in set(self.items[low[at] : high[at]].tolist()):
                 found.setdefault(i, []).append(int(at))
-        out = []
+        out, pairs = [], shingle_hashes(words, 2)
         for i, places in found.items():
+            if not can_align(self.pairs[i], pairs):
+                continue
             item, best = self.words[i], (0, 0, 0)
             # An alignment with a positive score lies within twice the item's length.
             reach, begin = 2 * len(item), None
@@ -98,44 +117,20 @@ class Seeds:
         return out
 
 
-def choose_seeds(items: list[tuple], counts: dict[int, int]) -> Seeds:
-    """The rarest n-gram of each stretch of every item, by its number of documents."""
+def index_seeds(items: list[tuple]) -> Seeds:
+    """Every n-gram of every item (id, text)."""
     words = [_words(text) for _, text in items]
-    hashes, owners = [], []
-    for i, w in enumerate(words):
-        grams = shingle_hashes(w, SEED_WORDS).tolist() if len(w) >= SEED_WORDS else []
-        chosen = {min(part, key=lambda g: (counts.get(g, 0), g)) for part in batched(grams, STRETCH)}
-        hashes += chosen
-        owners += [i] * len(chosen)
-    order = np.argsort(np.array(hashes, dtype=np.uint64))
-    return Seeds([k for k, _ in items], words, np.array(hashes, dtype=np.uint64)[order], np.array(owners, dtype=np.int64)[order])
-
-
-def _count_grams(docs: DataFrame, items: list[tuple], text: str) -> dict[int, int]:
-    """Number of documents that hold each n-gram of the items."""
-    grams = [shingle_hashes(w, SEED_WORDS) for _, t in items if len(w := _words(t)) >= SEED_WORDS]
-    wanted = np.unique(np.concatenate(grams)) if grams else np.empty(0, np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                words = _words(value.as_py())
-                if len(words) >= SEED_WORDS and len(wanted):
-                    found = shingle_hashes(words, SEED_WORDS)
-                    at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                    seen.update(set(at[wanted[at] == found].tolist()))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int64()), pa.array(seen.values(), pa.int64())], ["gram", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n")).collect()
-    return {int(wanted[g]): n for g, n in rows}
-
-
-def seed_blocks(docs: DataFrame, items: DataFrame, text: str = "text") -> Iterator[Seeds]:
+    grams = [np.unique(shingle_hashes(w, SEED_WORDS)) if len(w) >= SEED_WORDS else w[:0] for w in words]
+    hashes, owners = np.concatenate(grams), np.repeat(np.arange(len(items)), [len(g) for g in grams])
+    order = np.argsort(hashes)
+    return Seeds([k for k, _ in items], words, [np.sort(shingle_hashes(w, 2)) for w in words], hashes[order], owners[order])
+
+
+def seed_blocks(items: DataFrame) -> Iterator[Seeds]:
     """Seeds of all ``items`` (``item_id``, ``text``), a block at a time."""
     rows = items.where("text is not null").select("item_id", "text").toLocalIterator()
     for block in batched(((r.item_id, r.text) for r in rows), ITEMS_PER_BLOCK):
-        yield choose_seeds(list(block), _count_grams(docs, list(block), text))
+        yield index_seeds(list(block))
 
 
 def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,7 +142,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     """
     schema = "doc_id bigint, item_id bigint, score double, start_word bigint, end_word bigint"
     found = docs.sparkSession.createDataFrame([], schema)
-    for seeds in seed_blocks(docs, items, text):
+    for seeds in seed_blocks(items):
         def search(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [
@@ -165,7 +160,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
 def without_test_items(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text holds a test item; other rows stay as they are."""
     place = docs.columns.index(text)
-    for seeds in seed_blocks(docs, items, text):
+    for seeds in seed_blocks(items):
         def clean(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not seeds.matches(t.as_py()) for t in batch.column(place)], pa.bool_()))

@@ -9,10 +9,11 @@ import pytest
 
 from brewvault.llm import rans, repeated_passages
 from brewvault.llm.archives import convert_arc, read_arc, read_warc
-from brewvault.llm.decontaminate import find_test_items, without_test_items
+from brewvault.llm.decontaminate import MIN_SCORE, align, can_align, find_test_items, without_test_items
 from brewvault.llm.near_duplicates import near_duplicates
 from brewvault.llm.packing import pack, plan_sequences, token_pieces
 from brewvault.llm.shards import balanced_shards
+from brewvault.llm.shingles import shingle_hashes, word_hashes
 from brewvault.llm.suffix_repeats import maximal_repeats
 from brewvault.llm.token_archive import read_token_archive, write_token_archive
 from brewvault.llm.tokens import read_tokenizer, tokenizer_path
@@ -175,6 +176,29 @@ def test_items_in_documents(spark):
     assert find_test_items(docs, table.limit(0)).count() == 0 and find_test_items(docs.limit(0), table).count() == 0
 
 
+def test_items_with_every_sixth_word_changed(spark):
+    words = [f"w{i}" for i in range(47)]
+    copy = " ".join("changed" if i % 6 == 0 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, f"{prose(30)} {copy} {prose(30)}"), (2, prose(90))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id, round(r.score, 2)) for r in find_test_items(docs, items).collect()] == [(1, 7, 0.68)]
+    assert [r.doc_id for r in without_test_items(docs, items).collect()] == [2]
+
+
+def test_no_alignment_at_the_least_score_is_ruled_out():
+    draw, reached = random.Random(5), 0
+    for _ in range(2_000):
+        item = draw.choices("abcdefghijklmnop", k=draw.randint(3, 30))
+        share = draw.random() / 2
+        # Each word is kept, changed, left out or followed by another one.
+        copy = [x for w in item for x in (draw.choice([[w]] if draw.random() > share else [["x"], [], [w, "y"]]))]
+        a, b = (word_hashes(" ".join(t)) for t in (item, ["z"] * 9 + copy + ["z"] * 9))
+        if align(a, b)[0] >= MIN_SCORE * len(a):
+            reached += 1
+            assert can_align(np.sort(shingle_hashes(a, 2)), shingle_hashes(b, 2))
+    assert 500 < reached < 2_000
+
+
 def test_archives(spark, scratch_dir):
     html = ["<p>one</p>\r\n\r\n", "", "é\n" * 500, "<p>one</p>\r\n\r\n", "WARC/1.0\r\n\r\nx\r\n"]
     head = b"HTTP/1.0 200 OK\r\nServer: s\r\n\r\n"
