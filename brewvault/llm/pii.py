@@ -42,7 +42,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", 1.0),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 1.0),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "", 0.8),
-    Kind("local_phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", "-", 0.4,
+    Kind("local_phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", "", 0.4,
          r"(?i)\b(phone|tel|telephone|call|mobile|cell|fax)\b"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.4,
          r"(?i)\b(ssn|social security|tax id|taxpayer|national id)\b"),
