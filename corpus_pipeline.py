@@ -34,17 +34,22 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Documents without an id are told apart by their texts. Of rows that repeat an id, one
-    stays.
+    Documents without an id, or with one that different texts share, are told apart by their
+    texts and come after all others. Of rows that repeat both id and text, one stays.
     """
-    by_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2)
-    keyed = docs.withColumn("_bv_id", F.coalesce(F.col("doc_id").cast("bigint"), by_text))
+    own_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.groupBy(own_id.alias("_bv_shared")).agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high"))
+    shared = materialize(texts.where("_bv_shared is not null and low <> high").select("_bv_shared"), "shared-ids")
+    by_text = F.lit(1 << 62) + F.shiftrightunsigned(text_hash, 2)
+    keyed = docs.join(shared, own_id == F.col("_bv_shared"), "left").withColumn(
+        "_bv_id", F.when(F.col("_bv_shared").isNull() & own_id.isNotNull(), own_id).otherwise(by_text)
+    )
     kept = materialize(
         near_duplicates(keyed, key="_bv_id").where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_bv_n")).withColumnRenamed("doc_id", "_bv_id"),
         "kept-ids",
     )
     single = keyed.join(kept.where("_bv_n = 1").select("_bv_id"), "_bv_id", "left_semi")
-    repeated = keyed.join(kept.where("_bv_n > 1").select("_bv_id"), "_bv_id", "left_semi").dropDuplicates(["_bv_id"])
+    repeated = keyed.join(kept.where("_bv_n > 1").select("_bv_id"), "_bv_id", "left_semi").dropDuplicates(["_bv_id", "text"])
     return single.unionByName(repeated).select(docs.columns)
 
 

@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from brewvault.llm import rans, repeated_passages
 from brewvault.llm.archives import convert_arc, read_arc, read_warc
 from brewvault.llm.decontaminate import MIN_SCORE, align, can_align, find_test_items, without_test_items
@@ -71,6 +72,15 @@ def test_near_duplicates_away_from_the_original(spark):
     assert 1 < sum(r.kept for r in rows) < len(texts) - 10
 
 
+def test_unrelated_texts_under_one_id_stay(spark):
+    a, b, c, d = (prose(80) for _ in range(4))
+    rows = [(0, a), (1, a + " more"), (1, b), (1, b), (1, c), (2, d), (2, d), (3, d + " more"), (None, c), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c, d, "no id"])
+    assert {r.text: r.doc_id for r in kept if r.text in (a, b, d)} == {a: 0, b: 1, d: 2}
+
+
 @pytest.mark.parametrize("crowded", [5_000, 1])
 def test_repeated_passages(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
