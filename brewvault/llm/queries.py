@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewvault.llm.decontaminate import find_test_items
+from brewvault.llm.filter_audit import audit_filters, check_texts
 from brewvault.llm.near_duplicates import near_duplicates
 from brewvault.llm.packing import pack, token_pieces
 from brewvault.llm.pii import BASE as PII_BASE
@@ -103,3 +104,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeated_passages(documents(spark, root)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes in every language, under every order of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return audit_filters(check_texts(docs, read_table(spark, root, "labels")), "ABCDE")
