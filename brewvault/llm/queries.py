@@ -19,6 +19,7 @@ from brewvault.llm.shards import balanced_shards
 from brewvault.llm.text_stats import COUNTS, with_text_stats
 from brewvault.llm.token_archive import read_token_archive, write_token_archive
 from brewvault.llm.tokens import read_tokenizer, tokenizer_path
+from brewvault.llm.toxicity import is_toxic, train_toxicity, with_toxicity
 from brewvault.session import materialize, scratch_path
 from brewvault.sources.tables import read_table
 
@@ -110,3 +111,13 @@ def filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """What each of five text filters removes in every language, under every order of them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return audit_filters(check_texts(docs, read_table(spark, root, "labels")), "ABCDE")
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of two thirds of them."""
+    docs = documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = train_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), is_toxic(F.col("toxicity")).alias("predicted")
+    )

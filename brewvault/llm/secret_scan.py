@@ -13,8 +13,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from brewvault.llm.markov import RandomnessModel, train
+from brewvault.llm.text_map import with_text_results
 
 BASE = ("assign", "access", "hex")
 KINDS = (*BASE, "random")
@@ -33,7 +35,7 @@ IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_-]{7,}")
 SAMPLE_TEXTS = 5_000
 MIN_SCORE = 0.5
 
-SPANS = "array<struct<start:bigint,end:bigint,kind:string,text:string>>"
+SPANS = ArrayType(StructType().add("start", "long").add("end", "long").add("kind", "string").add("text", "string"))
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -84,23 +86,18 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
 
     A null or empty text has no spans and stays as it is.
     """
-    docs = docs.drop("secrets", "redacted")
-    names = docs.columns
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def scan(batches: Iterator[list[str | None]]) -> Iterator[list[pa.Array]]:
+        for texts in batches:
             spans, clean = [], []
-            for value in batch.column(names.index(text)).to_pylist():
+            for value in texts:
                 found = all_spans(value, model) if value else []
                 spans.append([{"start": s, "end": e, "kind": k, "text": value[s:e]} for s, e, k in found])
                 clean.append(redact(value, found) if found else value)
             kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("text", pa.string())])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(spans, pa.list_(kind)), pa.array(clean, pa.string())], [*names, "secrets", "redacted"]
-            )
+            yield [pa.array(spans, pa.list_(kind)), pa.array(clean, pa.string())]
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(scan, f"{schema}, secrets {SPANS}, redacted string")
+    return with_text_results(docs, text, [StructField("secrets", SPANS), StructField("redacted", StringType())], scan)
 
 
 def redact(text: str, spans: list[tuple[int, int, str]], mark: str | None = "[secret]") -> str:
