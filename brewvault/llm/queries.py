@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from brewvault.llm.secret_scan import find_secrets, secret_model
 from brewvault.llm.shards import balanced_shards
 from brewvault.llm.text_stats import COUNTS, with_text_stats
 from brewvault.llm.token_archive import read_token_archive, write_token_archive
+from brewvault.llm.token_alignment import align_tokens, piece_model_path
 from brewvault.llm.tokens import read_tokenizer, tokenizer_path
 from brewvault.llm.toxicity import is_toxic, train_toxicity, with_toxicity
 from brewvault.session import materialize, scratch_path
@@ -121,3 +124,8 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     return with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), is_toxic(F.col("toxicity")).alias("predicted")
     )
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return align_tokens(documents(spark, root), read_tokenizer(tokenizer_path()), Path(piece_model_path()).read_bytes())

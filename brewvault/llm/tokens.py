@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -47,20 +48,20 @@ def cut_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-class WordIds:
-    """Ids of the words that follow a single space, kept from one batch to the next."""
+class WordCache:
+    """What is computed for the words that follow a single space, kept from one batch to the next."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], kept_words: int = KEPT_WORDS):
-        self.encode_new, self.kept_words = encode_new, kept_words
-        self.known: dict[str, bytes] = {}
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], kept_words: int = KEPT_WORDS):
+        self.compute, self.kept_words = compute, kept_words
+        self.known: dict[str, Any] = {}
 
-    def look_up(self, cut: list[list[str]]) -> list[list[bytes]]:
-        """The ids of every word of every text, as little-endian unsigned 32-bit integers."""
+    def look_up(self, cut: list[list[str]]) -> list[list[Any]]:
+        """The values of every word of every text."""
         if len(self.known) > self.kept_words:
             self.known.clear()
         known = self.known
         new = list({w for words in cut for w in words}.difference(known))
-        known.update(zip(new, self.encode_new(new)))
+        known.update(zip(new, self.compute(new)))
         out = [[known[w] for w in words] for words in cut]
         for w in new:
             if len(w) > KEPT_LENGTH:
@@ -72,20 +73,20 @@ class ByteLevelIds:
     """Ids by a byte-level tokenizer file. ``plain_specials`` makes the names of special tokens
     ordinary text; otherwise they are encoded as the library does by default."""
 
-    def __init__(self, content: str, plain_specials: bool = False, kept_words: int = KEPT_WORDS):
+    def __init__(self, content: str, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = plain_specials
         vocabulary = self.tokenizer.get_vocab()
         self.starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_with_space[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
-        self.words = WordIds(self._encode_words, kept_words)
+        self.words = WordCache(self.encode_words)
 
     def encode_each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word after a space. Several words are encoded as one text, in which a
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after a space, as little-endian unsigned 32-bit integers. Several words are encoded as one text, in which a
         token that starts with a space starts a word; those that hold or touch further white
         space are encoded alone."""
         alone = {w for w in words if " " in w or not w or w[0].isspace() or w[-1].isspace()}
