@@ -26,8 +26,9 @@ from brewvault.session import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
 
-# Aligned words kept per Python worker.
-KEPT_WORDS = 500_000
+# Aligned words kept per Python worker, and texts cut into words at a time.
+KEPT_WORDS = 300_000
+TEXTS_AT_ONCE = 200
 # From so many links on, a group's pairs are stored once with their number.
 LARGE_GROUP = 1_024
 # Pairs of ids whose counts travel to every task; the others are joined.
@@ -138,7 +139,8 @@ class Aligner:
         """Per text: its ``SUMS``, the SHA-256 of its groups, the distinct pairs of ids that it
         links (first id times the second vocabulary's size plus second id) and how often."""
         nothing = [0] * 4, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for words in self.words.look_up([cut_words(t) if t else [] for t in texts]):
+        parts = (texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
+        for words in chain.from_iterable(self.words.look_up([cut_words(t) if t else [] for t in part]) for part in parts):
             if not words or None in words:
                 yield nothing
                 continue
