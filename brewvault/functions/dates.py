@@ -59,6 +59,13 @@ def date_key(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
 
 
+def date_from_key(key: Column) -> Column:
+    """The date of a ``yyyymmdd`` key; null for a null key and for one that names no day,
+    such as 0 or 20240230."""
+    text = key.cast("string")
+    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+
+
 def calendar_columns(d: Column, week_starts_sunday: bool) -> dict[str, Column]:
     """Calendar attributes of a date.
 

@@ -12,19 +12,22 @@ from brewvault.functions.text import WHITE_SPACE
 # stored double values and independent of the order of addition.
 EXACT = DecimalType(38, 10)
 
-_PLAIN_DECIMAL = rf"^{WHITE_SPACE}*([+-]?[0-9]+(?:\.[0-9]+)?){WHITE_SPACE}*$"
-_LEADING_NUMBER = r"^[ \t\n\x0B\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
+# An optional sign, digits with at most one point before, among or after them, and
+# optionally an exponent.
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_WHOLE_NUMBER = rf"^{WHITE_SPACE}*({_NUMBER}){WHITE_SPACE}*$"
+_LEADING_NUMBER = rf"^{WHITE_SPACE}*({_NUMBER})"
 
 
 def price_strict(c: Column) -> Column:
-    """Transform-first reading: the trimmed text must be a plain decimal number,
+    """Transform-first reading: the trimmed text must be a number,
     anything else (``$2.10``, ``2,10``, ``2.1x``, junk) is null."""
-    m = F.regexp_extract(c, _PLAIN_DECIMAL, 1)
+    m = F.regexp_extract(c, _WHOLE_NUMBER, 1)
     return F.when(m != "", m.try_cast("double"))
 
 
 def price_lenient(c: Column) -> Column:
-    """Load-first reading: the longest decimal number at the start of the text
+    """Load-first reading: the longest number at the start of the text
     after leading white space, 0.0 when there is none; null stays null."""
     m = F.regexp_extract(c, _LEADING_NUMBER, 1)
     return F.when(c.isNull(), F.lit(None).cast("double")).when(m == "", F.lit(0.0)).otherwise(

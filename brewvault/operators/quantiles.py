@@ -1,23 +1,83 @@
 """Exact percentiles without holding a column's distinct values in one task.
 
-Values are counted, the counts are dealt into ordered ranges, and the few range totals
-tell which range holds each wanted position. Only those ranges are read again.
+An approximate percentile brackets each wanted position. Counting the values below the
+bracket and those inside it, a few in ten thousand, gives the exact value.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewvault.session import materialize
 
+# An approximate percentile is at most 1 / ACCURACY of all values away from the exact one.
+ACCURACY = 10_000
+# Distinct values inside all brackets that the driver takes.
+MAX_VALUES = 100_000
+
+
+def _between(at: float, value: Callable[[int], float]) -> float:
+    """The value at a position between two ranks, interpolated linearly."""
+    low, high = value(math.floor(at)), value(math.ceil(at))
+    return low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high
+
 
 def exact_percentiles(df: DataFrame, wanted: dict[str, Sequence[float]]) -> dict[str, list[float] | None]:
     """For each column its percentiles, interpolated at position ``p * (n - 1)`` among the
-    non-null values as numbers; None for a column without a value."""
+    non-null values as numbers; None for a column without a value.
+
+    ``df`` is read twice. Nothing is stored, and only counts of values next to a percentile
+    are shuffled.
+    """
+    number = lambda name: F.col(name).cast("double")
+    near = lambda p: F.array(*[F.lit(min(1.0, max(0.0, p + side * 2 / ACCURACY))) for side in (-1, 1)])
+    targets = [(name, p) for name, ps in wanted.items() for p in ps]
+    first = df.agg(
+        *[F.count(number(name)).alias(f"n{i}") for i, name in enumerate(wanted)],
+        *[F.percentile_approx(number(name), near(p), ACCURACY).alias(f"b{i}") for i, (name, p) in enumerate(targets)],
+    ).first()
+    size = {name: first[f"n{i}"] for i, name in enumerate(wanted)}
+    # Of few values all are counted: a bracket might not reach both neighbours of a position.
+    bracket = lambda i, name: first[f"b{i}"] if size[name] > 2 * ACCURACY else (-math.inf, math.inf)
+    brackets = [(i, name, *bracket(i, name)) for i, (name, _) in enumerate(targets) if size[name]]
+    if not brackets:
+        return dict.fromkeys(wanted)
+    # One value stands for all below its bracket; values above it are left out.
+    placed = F.array(*[
+        F.when(number(name) <= high, F.struct(F.lit(i).alias("i"), F.when(number(name) >= low, number(name)).alias("v")))
+        for i, name, low, high in brackets
+    ])
+    counts = df.select(F.explode(placed).alias("x")).where("x is not null").groupBy("x.i", "x.v").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.limit(MAX_VALUES + 1).collect()
+    if len(rows) > MAX_VALUES:
+        return percentiles_by_range(df, wanted)
+    by_target: dict[int, list[tuple[float, int]]] = {i: [] for i, *_ in brackets}
+    for r in rows:
+        by_target[r.i].append((-math.inf if r.v is None else r.v, r.n))
+
+    def value(i: int, rank: int) -> float:
+        for v, n in sorted(by_target[i]):
+            if rank < n:
+                return v
+            rank -= n
+        return math.inf
+
+    found = {t: _between(t[1] * (size[t[0]] - 1), lambda rank, i=i: value(i, rank)) for i, t in enumerate(targets) if size[t[0]]}
+    if any(math.isinf(v) or math.isnan(v) for v in found.values()):
+        return percentiles_by_range(df, wanted)  # infinite values, or a bracket that missed
+    return {name: [found[name, p] for p in ps] if size[name] else None for name, ps in wanted.items()}
+
+
+def percentiles_by_range(df: DataFrame, wanted: dict[str, Sequence[float]]) -> dict[str, list[float] | None]:
+    """As :func:`exact_percentiles`, for columns with very many values close to a percentile.
+
+    All distinct values are counted and dealt into ordered ranges; the range totals tell which
+    ranges hold the wanted positions, and only those are read again.
+    """
     names = list(wanted)
     values = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(n).cast("double").alias("v")) for i, n in enumerate(names)]))
     counts = df.select(values.alias("x")).select("x.*").where("v is not null").groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
@@ -46,9 +106,5 @@ def exact_percentiles(df: DataFrame, wanted: dict[str, Sequence[float]]) -> dict
         hits = running.join(F.broadcast(asked), ["c", "part"]).where("inside < upto and inside >= upto - n")
         found = {(r.c, r.rank): r.v for r in hits.select("c", "rank", "v").collect()}
 
-    def value(i: int, p: float) -> float:
-        at = p * (size[i] - 1)
-        low, high = found[i, math.floor(at)], found[i, math.ceil(at)]
-        return low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high
-
+    value = lambda i, p: _between(p * (size[i] - 1), lambda rank: found[i, rank])
     return {n: [value(i, p) for p in wanted[n]] if size[i] else None for i, n in enumerate(names)}

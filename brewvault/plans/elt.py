@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewvault.functions.classify import keyword_category
@@ -49,14 +49,15 @@ def classified_valid_sales(spark: SparkSession, root: str, sales: DataFrame | No
 
 
 def wide_rows(spark: SparkSession, root: str, sales: DataFrame | None = None,
-              trend_dim: DataFrame | None = None) -> DataFrame:
-    """Wide fact rows with their lineage columns (id, landing order, trend id)."""
+              trend_dim: DataFrame | None = None, revenue: Column | None = None) -> DataFrame:
+    """Wide fact rows with their lineage columns (id, landing order, trend id). ``revenue``
+    replaces price times quantity for sales that lack one of them."""
     rows = classified_valid_sales(spark, root, sales).filter(F.col("product_category_mapped").isNotNull())
     dim = trend_dimension(spark, root) if trend_dim is None else trend_dim
     joined = join_daily(rows, dim)
     price = price_lenient(F.col("unit_price"))
     qty = F.col("transaction_qty")
-    revenue = gross_revenue_elt(price, qty)
+    revenue = gross_revenue_elt(price, qty) if revenue is None else revenue
     cal = calendar_columns(F.col("sale_date"), week_starts_sunday=True)
     cat = F.col("product_category_mapped")
     return joined.select(
@@ -236,10 +237,9 @@ def constraint_report(
 ) -> DataFrame:
     """Violations of the star's key, uniqueness, not-null and foreign-key constraints.
 
-    The fact side is read once: one aggregate with two grouping sets counts rows per
-    transaction key (for the key check) and per foreign-key combination (for the
-    reference checks); only those per-key counts meet the dimensions. ``trend_keys`` names
-    the trend dimension and its unique columns.
+    The fact is read twice: for its distinct transaction keys, and for the number of rows per
+    combination of foreign keys, which is stored; only these numbers meet the dimensions.
+    ``trend_keys`` names the trend dimension and its unique columns.
     """
     (trend, keys), = (trend_keys or {"dim_trend_daily": ["trend_id", "trend_date"]}).items()
     d, c, t = tables["dim_date"], tables["dim_product_category"], tables[trend]
@@ -257,17 +257,11 @@ def constraint_report(
 
 
 def _fact_constraint_counts(fact: DataFrame, d: DataFrame, c: DataFrame, t: DataFrame) -> DataFrame:
+    # Rows without a key and rows beyond the first of each key.
+    extra = F.count(F.lit(1)) - F.count_distinct("transaction_key")
+    out = fact.agg(F.lit("fact_sales.transaction_key").alias("constraint_name"), extra.alias("n_violations"))
     fks = ["date_key", "product_category_id", "trend_id"]
-    per = fact.groupingSets(
-        [["transaction_key"], fks], "transaction_key", *fks
-    ).agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g"))
-    by_key = per.filter(F.col("_g") == 7)
-    by_fk = per.filter(F.col("_g") == 8)
-    pk = by_key.agg(
-        F.coalesce(F.sum(F.when(F.col("transaction_key").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)),
-                   F.lit(0)).cast("bigint").alias("n")
-    ).select(F.lit("fact_sales.transaction_key").alias("constraint_name"), F.col("n").alias("n_violations"))
-    out = pk
+    by_fk = materialize(fact.groupBy(*fks).agg(F.count(F.lit(1)).alias("_n")), "fact-references")
     for name, fk, dim, key, null_counts in (
         ("fact_sales.date_key", "date_key", d, "date_key", True),
         ("fact_sales.product_category_id", "product_category_id", c, "product_category_id", True),

@@ -16,6 +16,7 @@ from brewvault.plans import sql as q
 from brewvault.plans.prepare import _FIRST_SLASH_SQL, first_date_is_slash
 from brewvault.session import materialize
 from brewvault.sources.tables import read_sales
+from brewvault.sources.warehouse import Warehouse, warehouse_root
 
 
 def candidate_rows(sales: DataFrame) -> DataFrame:
@@ -48,9 +49,22 @@ FROM (SELECT *, CASE WHEN {_FIRST_SLASH_SQL} THEN {q.single_date('transaction_da
 _REPORT = "rule string, target string, ok boolean, n_failing bigint"
 
 
+def _keep_rows(spark: SparkSession, table: str, result: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Write a rule's repaired rows as warehouse table ``table``, replacing its earlier
+    contents, and return the rule's report."""
+    report, repaired = result
+    Warehouse(spark, warehouse_root(spark, "quality")).replace({table: repaired})
+    return report
+
+
+def repaired_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that a quality job has repaired, by the job's name."""
+    return Warehouse(spark, warehouse_root(spark, "quality")).table(table)
+
+
 def uniqueness(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Report and repaired rows of the uniqueness rule."""
-    first = dq.dedup_first(rows)
+    first = materialize(dq.dedup_first(rows), "first-rows")
     report = first.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n_failing"),
         F.count(F.lit(1)).alias("n_rows_after"),
@@ -62,8 +76,9 @@ def uniqueness(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dq_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    """Uniqueness rule: rows beyond the first per key; repair keeps the first."""
-    return uniqueness(dq_candidate_rows(spark, root))[0]
+    """Uniqueness rule: rows beyond the first per key; repair keeps the first. The
+    repaired rows become a warehouse table of this name, as those of every quality job."""
+    return _keep_rows(spark, "dq_uniqueness", uniqueness(dq_candidate_rows(spark, root)))
 
 
 DQ_UNIQUENESS_SQL = f"""
@@ -90,7 +105,7 @@ def not_null(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Not-null rule on key, date key and revenue; repair drops keyless rows and
     zero-fills the other two."""
-    return not_null(dq_candidate_rows(spark, root))[0]
+    return _keep_rows(spark, "dq_not_null", not_null(dq_candidate_rows(spark, root)))
 
 
 DQ_NOT_NULL_SQL = f"""
@@ -117,7 +132,7 @@ def range_rule(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def dq_range(spark: SparkSession, root: str) -> DataFrame:
     """Range rule: revenue is not negative; repair sets negative revenue to 0."""
-    return range_rule(dq_candidate_rows(spark, root))[0]
+    return _keep_rows(spark, "dq_range", range_rule(dq_candidate_rows(spark, root)))
 
 
 DQ_RANGE_SQL = f"""
@@ -146,7 +161,7 @@ def date_consistency(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def dq_date_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Datatype and referential rules of the date key; repair zeroes keys of dateless rows."""
-    return date_consistency(dq_candidate_rows(spark, root))[0]
+    return _keep_rows(spark, "dq_date_consistency", date_consistency(dq_candidate_rows(spark, root)))
 
 
 DQ_DATE_CONSISTENCY_SQL = f"""
@@ -177,7 +192,7 @@ def distribution(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dq_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Distribution rule: p99 of revenue at most fifty times the median; repair caps
     revenue at p99."""
-    return distribution(dq_candidate_rows(spark, root))[0]
+    return _keep_rows(spark, "dq_distribution", distribution(dq_candidate_rows(spark, root)))
 
 
 DQ_DISTRIBUTION_SQL = f"""
@@ -209,4 +224,6 @@ def run_suite(rows: DataFrame, passes: int = 2, rules: str = "full") -> tuple[Da
 
 def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
     """Both passes' reports of the six-rule quality suite."""
-    return run_suite(dq_candidate_rows(spark, root))[1]
+    repaired, report = run_suite(dq_candidate_rows(spark, root))
+    Warehouse(spark, warehouse_root(spark, "quality")).replace({"dq_suite": repaired, "dq_suite_report": report})
+    return report

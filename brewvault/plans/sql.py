@@ -24,13 +24,16 @@ def null_tok(x: str) -> str:
     )
 
 
+NUMBER = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
 def price_etl(x: str) -> str:
     s = strip(x)
-    return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({s} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_full_match({s}, '{NUMBER}') THEN TRY_CAST({s} AS DOUBLE) END)"
 
 
 def price_elt(x: str) -> str:
-    m = f"regexp_extract({x}, '^[ \\t\\n\\x0B\\f\\r]*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))', 1)"
+    m = f"regexp_extract({x}, '^{WS}*({NUMBER})', 1)"
     return f"(CASE WHEN {x} IS NULL THEN NULL WHEN {m} = '' THEN 0.0 ELSE TRY_CAST({m} AS DOUBLE) END)"
 
 

@@ -19,9 +19,37 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _MANIFEST_DIR = "_manifest"
 
+# Types that a column may have besides its own, because every value fits.
+_WIDER = {"int": {"bigint", "double"}, "smallint": {"int", "bigint", "double"}, "tinyint": {"smallint", "int", "bigint", "double"}, "float": {"double"}}
+
+
+class ColumnMismatch(ValueError):
+    """Rows do not fit the columns that a warehouse table was declared with."""
+
+
+def fit_columns(df: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """``df`` with the columns of ``declared`` in their order and types.
+
+    A missing column is null. An unknown column, or one whose values might not fit the
+    declared type, raises ``ColumnMismatch``.
+    """
+    types = dict(df.dtypes)
+    unknown = [c for c in df.columns if c not in declared.names]
+    if unknown:
+        raise ColumnMismatch(f"table {table!r} has no column {', '.join(map(repr, unknown))}")
+    wrong = [
+        f"{f.name} is {types[f.name]}, not {f.dataType.simpleString()}"
+        for f in declared.fields
+        if f.name in types and types[f.name] != (own := f.dataType.simpleString()) and own not in _WIDER.get(types[f.name], ())
+    ]
+    if wrong:
+        raise ColumnMismatch(f"table {table!r}: {'; '.join(wrong)}")
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in types else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared.fields])
+
 
 def warehouse_root(spark: SparkSession, namespace: str) -> str:
     """The folder of one warehouse namespace under the session's warehouse folder."""
@@ -35,6 +63,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         self._pending: dict[str, str] = {}
+        self._declared: dict[str, StructType] = {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,6 +82,14 @@ class Warehouse:
 
     def manifest(self) -> dict[str, str]:
         """Current version folder of each committed table."""
+        return self._read_manifest().get("tables", {})
+
+    def columns(self, name: str) -> StructType | None:
+        """The columns that a committed table was declared with, if any."""
+        declared = self._read_manifest().get("columns", {}).get(name)
+        return None if declared is None else StructType.fromJson(declared)
+
+    def _read_manifest(self) -> dict:
         nums = self._manifest_numbers()
         if not nums:
             return {}
@@ -66,11 +103,20 @@ class Warehouse:
                 line = reader.readLine()
         finally:
             stream.close()
-        return json.loads("\n".join(text))["tables"]
+        return json.loads("\n".join(text))
 
     # writes -------------------------------------------------------------------
-    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version of table ``name``."""
+    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None, columns: StructType | None = None) -> str:
+        """Write ``df`` as a new, not yet visible version of table ``name``.
+
+        ``columns`` declares the table's columns on its first write. From then on every write
+        must fit them, see :func:`fit_columns`; one that does not leaves the table as it was.
+        A table written without them takes any columns.
+        """
+        columns = self.columns(name) or columns
+        if columns is not None:
+            df = fit_columns(df, columns, name)
+            self._declared[name] = columns
         path = f"{self.root}/{name}/v-{self.run_id}"
         if partition_by:
             # Group each partition's rows into few files; adaptive execution splits a
@@ -87,24 +133,27 @@ class Warehouse:
         """Make every staged table visible at once."""
         if not self._pending:
             return
-        tables = dict(self.manifest())
-        tables.update(self._pending)
+        current = self._read_manifest()
+        tables = current.get("tables", {}) | self._pending
+        columns = current.get("columns", {}) | {n: c.jsonValue() for n, c in self._declared.items()}
         nums = self._manifest_numbers()
         nxt = (nums[-1] + 1) if nums else 1
         target = self._Path(f"{self.root}/{_MANIFEST_DIR}/{nxt:09d}.json")
-        body = json.dumps({"run_id": self.run_id, "tables": tables}, sort_keys=True)
+        body = json.dumps({"run_id": self.run_id, "tables": tables, "columns": columns}, sort_keys=True)
         out = self._fs.create(target, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
         self._pending.clear()
+        self._declared.clear()
 
     def abort(self) -> None:
         """Forget staged tables; the folders written by this run are removed."""
         for path in self._pending.values():
             self._fs.delete(self._Path(path), True)
         self._pending.clear()
+        self._declared.clear()
 
     def replace(self, tables: dict[str, DataFrame]) -> None:
         """Stage every table in order, then commit them together; on any failure the

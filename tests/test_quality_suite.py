@@ -4,7 +4,11 @@ import datetime as dt
 
 import numpy as np
 
+import pytest
+
+from brewvault.plans import quality
 from brewvault.plans.quality import distribution, run_suite
+from tests.conftest import data_root
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -131,3 +135,42 @@ def test_basic_rules_match_brute_force(spark):
     assert sorted((r.rule, r.ok, r.n_failing) for r in report.collect()) == sorted(want_report)
     got = sorted((str(r.transaction_key), r.date_key, r.gross_revenue) for r in fixed.collect())
     assert got == sorted((str(r["transaction_key"]), r["date_key"], r["gross_revenue"]) for r in want_rows)
+
+
+def repaired(rule, rows):
+    """The rows one rule leaves, restated row by row."""
+    revenue = [r["gross_revenue"] for r in rows if r["gross_revenue"] is not None]
+    if rule == "dq_uniqueness":
+        first = {}
+        for r in sorted(rows, key=lambda r: (r["ingested_at"], r["source_file"], r["source_line"])):
+            first.setdefault(r["transaction_key"], r)
+        return list(first.values())
+    if rule == "dq_not_null":
+        return [dict(r, gross_revenue=r["gross_revenue"] or 0.0, date_key=r["date_key"] or 0) for r in rows if r["transaction_key"] is not None]
+    if rule == "dq_range":
+        return [dict(r, gross_revenue=None if r["gross_revenue"] is None else max(r["gross_revenue"], 0.0)) for r in rows]
+    if rule == "dq_date_consistency":
+        return [dict(r, date_key=r["date_key"] if r["parsed_date"] else 0) for r in rows]
+    median, p99 = np.quantile(revenue, [0.5, 0.99])
+    cap = np.inf if median == 0 or p99 / median <= 50 else p99
+    return [dict(r, gross_revenue=None if r["gross_revenue"] is None else min(r["gross_revenue"], cap)) for r in rows]
+
+
+@pytest.mark.parametrize("rule", ["dq_uniqueness", "dq_not_null", "dq_range", "dq_date_consistency", "dq_distribution"])
+def test_each_rule_stores_its_repaired_rows(spark, rule):
+    root = data_root("odd")
+    rows = [r.asDict() for r in quality.dq_candidate_rows(spark, root).collect()]
+    getattr(quality, rule)(spark, root)
+    found = [r.asDict() for r in quality.repaired_rows(spark, rule).collect()]
+    values = lambda rows: sorted((tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for _, v in sorted(r.items())) for r in rows))
+    assert values(found) == values(repaired(rule, rows))
+
+
+def test_the_suite_stores_rows_and_reports(spark):
+    root = data_root("sf0.001")
+    report = {tuple(r) for r in quality.dq_suite_report(spark, root).collect()}
+    rows, expected = brute_force([r.asDict() for r in quality.dq_candidate_rows(spark, root).collect()])
+    assert {tuple(r) for r in quality.repaired_rows(spark, "dq_suite_report").collect()} == report
+    assert {(r[0], r[1], r[3], r[4]) for r in report} == set(expected)
+    found = quality.repaired_rows(spark, "dq_suite").collect()
+    assert sorted((r.transaction_key, round(r.gross_revenue, 6)) for r in found) == sorted((r["transaction_key"], round(r["gross_revenue"], 6)) for r in rows)
