@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from brewvault.llm.shingles import shingle_hashes, word_hashes
+from brewvault.llm.text_map import with_text_results
 
 SEED_WORDS = 3
 # Alignment score per word of the item: 1 a match, -1 a change, a word added or missing.
@@ -159,11 +161,10 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
 
 def without_test_items(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text holds a test item; other rows stay as they are."""
-    place = docs.columns.index(text)
     for seeds in seed_blocks(items):
-        def clean(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([not seeds.matches(t.as_py()) for t in batch.column(place)], pa.bool_()))
+        def search(batches: Iterator[list[str | None]], seeds: Seeds = seeds) -> Iterator[list[pa.Array]]:
+            for texts in batches:
+                yield [pa.array([bool(seeds.matches(t)) for t in texts], pa.bool_())]
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = with_text_results(docs, text, [StructField("_bv_found", BooleanType())], search).where("not _bv_found").drop("_bv_found")
     return docs

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from brewvault.llm.shingles import mix
 from brewvault.llm.suffix_repeats import maximal_repeats
-from brewvault.session import broadcast_if_small, materialize
+from brewvault.session import broadcast_if_small, materialize, temporary_tables
 
 WIDTH, GRAM = 50, 16
 # Strings under one key in one segment, and strings handled at once in a long text.
@@ -179,6 +179,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     one = ["doc_id", "text_id"]
     long = rows.where(f"doc_id is not null and length(data) >= {WIDTH}")
 
+    with temporary_tables(docs.sparkSession):
+        spans = materialize(_repeated_spans(long), "spans", keep=True)
+    return _cut(rows.join(spans, one, "left"))
+
+
+def _repeated_spans(long: DataFrame) -> DataFrame:
+    """``spans`` to remove per ``doc_id`` and ``text_id``, for texts that lose something."""
+    one = ["doc_id", "text_id"]
     # Whole copies need no comparison: all but the first go entirely.
     digests = long.select(*one, F.md5("data").alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -216,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     )
     # A copy loses its whole text as one span.
     everything = copies.select(*one, F.array(F.struct(F.lit(0).cast("bigint").alias("begin"), F.lit(None).cast("bigint").alias("end"))).alias("spans"))
-    return _cut(rows.join(spans.unionByName(everything), one, "left"))
+    return spans.unionByName(everything)
 
 
 def _cut(rows: DataFrame) -> DataFrame:

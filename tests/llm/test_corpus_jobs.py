@@ -6,6 +6,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brewvault.llm import rans, repeated_passages
@@ -18,6 +19,9 @@ from brewvault.llm.shingles import shingle_hashes, word_hashes
 from brewvault.llm.suffix_repeats import maximal_repeats
 from brewvault.llm.token_archive import read_token_archive, write_token_archive
 from brewvault.llm.tokens import read_tokenizer, tokenizer_path
+from brewvault.session import materialize
+from brewvault.sources.tables import read_table
+from tests.conftest import data_root
 from tests.llm import brute_force
 
 rng = random.Random(11)
@@ -234,3 +238,14 @@ def test_archives(spark, scratch_dir):
         assert {u: r.type for u, r in new.items() if r.type != "response"} == {"http://h/3 a": "revisit", "http://h/5 a": "resource"}
         assert new["http://h/3 a"].refers_to == new["http://h/0 a"].record_id
         assert bytes(new["http://h/4 a"].payload).decode() == html[4]
+
+
+def test_pipeline_with_odd_column_names(spark):
+    """All stages run beside columns whose names need quoting, and keep them."""
+    docs = read_table(spark, data_root("sf0.001"), "documents").withColumn("a.b", F.lit(1)).withColumn("crawl date", F.lit("x"))
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, materialize(stage(spark, docs, data_root("sf0.001")), name)
+        assert docs.count() > 0
+        if name != "sequence_packing":
+            assert docs.columns == before.columns
+            assert docs.select("doc_id").exceptAll(before.select("doc_id")).isEmpty()
