@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/brewvault-{uuid.uuid4().hex}/{label}"
 
 
+# Folders of stored tables by the ``temporary_tables`` block that will delete them.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_tables", default=())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` stores inside the block when it ends.
+
+    Frames that still read them are of no use afterwards, so a result that outlives the block
+    is stored in it with ``keep=True``. Only folders written in the block are deleted.
+    """
+    own: list[str] = []
+    token = _blocks.set((*_blocks.get(), own))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in own:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete a job's shuffle files as soon as the job ends, not when the driver
@@ -54,16 +77,20 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage of multi-step jobs (several fitted statistics in a row) so
     that each later action scans the stored rows instead of recomputing the plan, and a
     lost executor only recomputes from the stored table. The job's shuffle files go once
-    the table is written: long jobs would otherwise fill the executors' disks.
+    the table is written: long jobs would otherwise fill the executors' disks. ``keep`` leaves
+    the table to the next outer :func:`temporary_tables` block, if any.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    blocks = _blocks.get()[:-1] if keep else _blocks.get()
+    if blocks:
+        blocks[-1].append(path)
     with _shuffles_freed(spark):
         df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

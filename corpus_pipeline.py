@@ -17,15 +17,17 @@ from brewvault.llm.quality_rules import learn_quality_rules, with_verdict
 from brewvault.llm.queries import pack_documents
 from brewvault.llm.secret_scan import find_secrets, secret_model
 from brewvault.llm.text_stats import with_text_stats
-from brewvault.session import materialize
+from brewvault.session import materialize, temporary_tables
 from brewvault.sources.tables import read_table
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject. Null and empty texts are rejected."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = learn_quality_rules(with_text_stats(labelled), labels)
+    with temporary_tables(spark):
+        # Labels meet the statistics, not the texts.
+        stats = materialize(with_text_stats(docs.select("doc_id", "text")).drop("text"), "text-statistics")
+        rules = learn_quality_rules(stats, labels)
     # The row travels whole in one column, whatever its other columns are called.
     whole = docs.select(F.struct("*").alias("_bv_document"), "text")
     return with_verdict(with_text_stats(whole), rules).where("kept").select("_bv_document.*")
@@ -44,13 +46,14 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = docs.join(shared, own_id == F.col("_bv_shared"), "left").withColumn(
         "_bv_id", F.when(F.col("_bv_shared").isNull() & own_id.isNotNull(), own_id).otherwise(by_text)
     )
-    kept = materialize(
-        near_duplicates(keyed, key="_bv_id").where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_bv_n")).withColumnRenamed("doc_id", "_bv_id"),
-        "kept-ids",
-    )
-    single = keyed.join(kept.where("_bv_n = 1").select("_bv_id"), "_bv_id", "left_semi")
-    repeated = keyed.join(kept.where("_bv_n > 1").select("_bv_id"), "_bv_id", "left_semi").dropDuplicates(["_bv_id", "text"])
-    return single.unionByName(repeated).select(docs.columns)
+    with temporary_tables(spark):
+        found = near_duplicates(keyed, key="_bv_id").groupBy(F.col("doc_id").alias("_bv_id"))
+        fate = found.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
+        # Few ids go or repeat, so the texts are matched with these rather than with all others.
+        fate = materialize(fate, "dropped-and-repeated-ids", keep=True)
+    single = keyed.join(fate.select("_bv_id"), "_bv_id", "left_anti")
+    repeated = keyed.join(fate.where("kept").select("_bv_id"), "_bv_id", "left_semi").dropDuplicates(["_bv_id", "text"])
+    return single.unionByName(repeated).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
