@@ -36,12 +36,12 @@ def test_null_tokens_are_exact(spark):
 
 
 def test_price_rules(spark):
-    vals = ["2.10", " 2.1 ", "$2.10", "2,10", "2.1x", "abc", "", "-", None, "-3.5", "2."]
+    vals = ["2.10", " 2.1 ", "$2.10", "2,10", "2.1x", "abc", "", "-", None, "-3.5", "2.", ".5", "1e3", "+1.5E-1 ", "1e", ".", "\u00a07"]
     rows = one_col(spark, vals).select(price_strict(F.col("v")), price_lenient(F.col("v"))).collect()
     strict = [r[0] for r in rows]
     lenient = [r[1] for r in rows]
-    assert strict == [2.1, 2.1, None, None, None, None, None, None, None, -3.5, None]
-    assert lenient == [2.1, 2.1, 0.0, 2.0, 2.1, 0.0, 0.0, 0.0, None, -3.5, 2.0]
+    assert strict == [2.1, 2.1, None, None, None, None, None, None, None, -3.5, 2.0, 0.5, 1000.0, 0.15, None, None, 7.0]
+    assert lenient == [2.1, 2.1, 0.0, 2.0, 2.1, 0.0, 0.0, 0.0, None, -3.5, 2.0, 0.5, 1000.0, 0.15, 1.0, 0.0, 7.0]
 
 
 def test_mixed_dates(spark):
