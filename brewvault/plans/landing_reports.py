@@ -20,9 +20,11 @@ SALE_FIELDS = (
 
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines per source file and landing delay in days, and how many of them repeat the id
-    of an earlier line. A line delivered twice counts once."""
+    of an earlier line. A line delivered twice counts once. Landing days are UTC days, whatever
+    the session's time zone."""
+    landed = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
     lines = dated_sales(spark, root).select(
-        "transaction_id", *LANDING_ORDER, F.datediff(F.to_date("ingested_at"), "sale_date").alias("delay_days")
+        "transaction_id", *LANDING_ORDER, F.datediff(landed, "sale_date").alias("delay_days")
     ).dropDuplicates(["source_file", "source_line"])
     named = F.col("transaction_id").isNotNull()
     # A line with an id is a correction unless it is the first of that id, so the first
