@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewvault.functions.dates import mixed_date
@@ -10,14 +10,17 @@ from brewvault.operators.columns import with_columns_once
 from brewvault.presets import ELT, ETL, Preset
 
 
-def exclude_categories(sales: DataFrame, preset: Preset = ETL) -> DataFrame:
-    """Drop rows whose lower-cased, untrimmed category is excluded; nulls stay."""
-    cat = F.lower(F.coalesce(F.col("product_category"), F.lit("")))
-    keep = ~cat.isin(*preset.excluded_categories)
+def allowed(preset: Preset) -> Column:
+    """Whether the lower-cased, untrimmed category and type are sold under ``preset``; nulls are."""
+    keep = ~F.lower(F.coalesce(F.col("product_category"), F.lit(""))).isin(*preset.excluded_categories)
     if preset.excluded_types:
-        typ = F.lower(F.coalesce(F.col("product_type"), F.lit("")))
-        keep = keep & ~typ.isin(*preset.excluded_types)
-    return sales.filter(keep)
+        keep = keep & ~F.lower(F.coalesce(F.col("product_type"), F.lit(""))).isin(*preset.excluded_types)
+    return keep
+
+
+def exclude_categories(sales: DataFrame, preset: Preset = ETL) -> DataFrame:
+    """Drop rows whose category or type is excluded."""
+    return sales.filter(allowed(preset))
 
 
 def filter_valid_sales(sales: DataFrame, preset: Preset = ELT) -> DataFrame:

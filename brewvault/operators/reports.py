@@ -10,11 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from brewvault.functions.numbers import exact, round_half_up
-
-_COUNT = DecimalType(20, 0)
+from brewvault.functions.numbers import add_totals, rounded, rounded_mean, total
 
 # Order of each report's rows; a leading minus sign means descending. Reports of one row
 # are left out.
@@ -35,13 +32,9 @@ def report_order(name: str) -> list[Column]:
     return [F.col(c[1:]).desc() if c[0] == "-" else F.col(c).asc() for c in REPORT_ORDER.get(name, ())] or [F.lit(0)]
 
 
-def _mean(total, n):
-    return total / n.cast(_COUNT)
-
-
 def _by_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     per = fact.groupBy("date_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(exact(F.col("gross_revenue"))).alias("s")
+        F.count(F.lit(1)).alias("n"), total(F.col("gross_revenue")).alias("s")
     )
     return per.join(dim_date, "date_key", "inner")
 
@@ -52,71 +45,71 @@ def _by_category(fact: DataFrame, dim_category: DataFrame, *aggs) -> DataFrame:
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
-    return fact.agg(round_half_up(F.sum(exact(F.col("gross_revenue")))).alias("total_revenue"))
+    return fact.agg(rounded(total(F.col("gross_revenue"))).alias("total_revenue"))
 
 
 def revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (
         _by_date(fact, dim_date)
         .groupBy("year", "month")
-        .agg(F.sum("n").cast("bigint").alias("n_transactions"), round_half_up(F.sum("s")).alias("revenue"))
+        .agg(F.sum("n").cast("bigint").alias("n_transactions"), rounded(add_totals(F.col("s"))).alias("revenue"))
         .orderBy("year", "month")
     )
 
 
 def revenue_by_category(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
-    g = exact(F.col("gross_revenue"))
+    g = F.col("gross_revenue")
     per = _by_category(
-        fact, dim_category, F.count(F.lit(1)).alias("n_transactions"), F.sum(g).alias("s"), F.avg(g).alias("a")
+        fact, dim_category, F.count(F.lit(1)).alias("n_transactions"), total(g).alias("s"), rounded_mean(g).alias("a")
     )
     return per.select(
         "product_category_mapped",
         "n_transactions",
-        round_half_up(F.col("s")).alias("revenue"),
-        round_half_up(F.col("a")).alias("avg_revenue_per_tx"),
+        rounded(F.col("s")).alias("revenue"),
+        F.col("a").alias("avg_revenue_per_tx"),
     ).orderBy(F.col("revenue").desc(), "product_category_mapped")
 
 
 def avg_rev_per_unit_by_category(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
-    per = _by_category(fact, dim_category, F.avg(exact(F.col("rev_per_unit"))).alias("a"))
+    per = _by_category(fact, dim_category, rounded_mean(F.col("rev_per_unit"), 3).alias("avg_rev_per_unit"))
     return per.select(
-        "product_category_mapped", round_half_up(F.col("a"), 3).alias("avg_rev_per_unit")
+        "product_category_mapped", "avg_rev_per_unit"
     ).orderBy(F.col("avg_rev_per_unit").desc(), "product_category_mapped")
 
 
 def weekend_vs_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    per = _by_date(fact, dim_date).groupBy("is_weekend").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    per = _by_date(fact, dim_date).groupBy("is_weekend").agg(F.sum("n").alias("n"), add_totals(F.col("s")).alias("s"))
     return per.select(
         "is_weekend",
         F.col("n").cast("bigint").alias("n_transactions"),
-        round_half_up(F.col("s")).alias("revenue"),
-        round_half_up(_mean(F.col("s"), F.col("n"))).alias("avg_revenue_per_tx"),
+        rounded(F.col("s")).alias("revenue"),
+        rounded(F.col("s"), n=F.col("n")).alias("avg_revenue_per_tx"),
     ).orderBy("is_weekend")
 
 
 def top_revenue_days(fact: DataFrame, dim_date: DataFrame, n: int = 10) -> DataFrame:
-    per = _by_date(fact, dim_date).groupBy("sale_date").agg(round_half_up(F.sum("s")).alias("revenue"))
+    per = _by_date(fact, dim_date).groupBy("sale_date").agg(rounded(add_totals(F.col("s"))).alias("revenue"))
     return per.orderBy(F.col("revenue").desc(), F.col("sale_date").asc()).limit(n)
 
 
 def category_trend_avg(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     per = _by_category(
         fact, dim_category,
-        F.avg(exact(F.col("trend_for_product"))).alias("t"), F.sum(exact(F.col("gross_revenue"))).alias("s"),
+        rounded_mean(F.col("trend_for_product")).alias("t"), total(F.col("gross_revenue")).alias("s"),
     )
     return per.select(
         "product_category_mapped",
-        round_half_up(F.col("t")).alias("avg_trend_for_product"),
-        round_half_up(F.col("s")).alias("revenue"),
+        F.col("t").alias("avg_trend_for_product"),
+        rounded(F.col("s")).alias("revenue"),
     ).orderBy(F.col("avg_trend_for_product").desc(), "product_category_mapped")
 
 
 def monthly_category_revenue(fact: DataFrame, dim_date: DataFrame, dim_category: DataFrame) -> DataFrame:
-    per = fact.groupBy("date_key", "product_category_id").agg(F.sum(exact(F.col("gross_revenue"))).alias("s"))
+    per = fact.groupBy("date_key", "product_category_id").agg(total(F.col("gross_revenue")).alias("s"))
     joined = per.join(dim_date, "date_key", "inner").join(dim_category, "product_category_id", "inner")
     return (
         joined.groupBy("year", "month", "product_category_mapped")
-        .agg(round_half_up(F.sum("s")).alias("revenue"))
+        .agg(rounded(add_totals(F.col("s"))).alias("revenue"))
         .orderBy("year", "month", F.col("revenue").desc(), "product_category_mapped")
     )
 
@@ -127,7 +120,7 @@ def trend_vs_revenue_daily(rows: DataFrame, with_unique: bool = True) -> DataFra
     if with_unique:
         aggs.append(F.count_distinct("transaction_key").alias("n_unique_tx"))
     aggs += [
-        round_half_up(F.sum(exact(F.col("gross_revenue")))).alias("daily_revenue"),
-        round_half_up(F.avg(exact(F.col("trend_for_product")))).alias("avg_trend_for_product"),
+        rounded(total(F.col("gross_revenue"))).alias("daily_revenue"),
+        rounded_mean(F.col("trend_for_product")).alias("avg_trend_for_product"),
     ]
     return rows.groupBy("sale_date").agg(*aggs).orderBy("sale_date")

@@ -16,8 +16,13 @@ def dense_ids(labels: DataFrame, label: str, id_col: str) -> DataFrame:
     return distinct.select(F.row_number().over(Window.orderBy(label)).cast("bigint").alias(id_col), label)
 
 
-def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Null keys plus rows beyond the first of each repeated key, as one count."""
-    return df.agg(
-        (F.count_if(F.col(key).isNull()) + F.count(key) - F.count_distinct(key)).cast("bigint").alias("n")
-    )
+def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Null keys plus rows beyond the first of each repeated key, as one row with a column
+    ``table.key`` for each of ``keys``."""
+    return df.agg(*[(F.count(F.lit(1)) - F.count_distinct(key)).alias(f"{table}.{key}") for key in keys])
+
+
+def violation_rows(counts: DataFrame) -> DataFrame:
+    """One row of counts as rows of constraint name and count."""
+    pairs = [F.struct(F.lit(c).alias("constraint_name"), F.col(f"`{c}`").cast("bigint").alias("n_violations")) for c in counts.columns]
+    return counts.select(F.inline(F.array(*pairs)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewvault.functions.measures import gross_revenue_elt
-from brewvault.functions.numbers import exact, price_lenient
+from brewvault.functions.numbers import add_totals, as_double, price_lenient, total
 from brewvault.operators import reports as r
 from brewvault.operators.dedup import first_per_key
 from brewvault.operators.signals import daily_signal_mean
@@ -21,35 +21,36 @@ from brewvault.sources.warehouse import Warehouse, warehouse_root
 MAX_LAG = 14
 
 
-def _counted_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the wide fact with the store and product of their landed line."""
+def counted_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the wide fact with the store, product and time of their landed line."""
     revenue = gross_revenue_elt(price_lenient(F.col("unit_price")), F.col("transaction_qty"))
     rows = classified_valid_sales(spark, root).where("product_category_mapped is not null")
     return rows.select(
-        "transaction_id", *LANDING_ORDER, "store_id", "product_id", "sale_date", "transaction_qty", exact(revenue).alias("revenue")
+        "transaction_id", *LANDING_ORDER, "store_id", "product_id", "sale_date", "transaction_time", "transaction_qty",
+        revenue.alias("revenue"),
     )
 
 
 def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and revenue per store and day, with the store's share of what its group
     of stores sold that day."""
-    sales = first_per_key(_counted_sales(spark, root).where("transaction_id is not null").drop("product_id", "transaction_qty"), ["transaction_id"])
-    daily = sales.groupBy("store_id", "sale_date").agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("revenue").alias("s"))
+    sales = first_per_key(counted_sales(spark, root).where("transaction_id is not null").drop("product_id", "transaction_time", "transaction_qty"), ["transaction_id"])
+    daily = sales.groupBy("store_id", "sale_date").agg(F.count(F.lit(1)).alias("n_transactions"), total(F.col("revenue")).alias("s"))
     groups = read_table(spark, root, "stores").groupBy("store_id").agg(F.min("group_id").alias("group_id"))
     daily = daily.join(broadcast_if_small(groups), "store_id", "left")
-    total = daily.where("group_id is not null").groupBy("group_id", "sale_date").agg(F.sum("s").alias("t"))
-    share = F.when(F.col("t") != 0, F.col("s").cast("double") / F.col("t").cast("double"))
-    return daily.join(total, ["group_id", "sale_date"], "left").select(
-        "store_id", "sale_date", "group_id", "n_transactions", F.col("s").cast("double").alias("revenue"), share.alias("group_share")
+    groups_total = daily.where("group_id is not null").groupBy("group_id", "sale_date").agg(add_totals(F.col("s")).alias("t"))
+    share = F.when(as_double(F.col("t")) != 0, as_double(F.col("s")) / as_double(F.col("t")))
+    return daily.join(groups_total, ["group_id", "sale_date"], "left").select(
+        "store_id", "sale_date", "group_id", "n_transactions", as_double(F.col("s")).alias("revenue"), share.alias("group_share")
     )
 
 
 def product_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     """Rows, quantity and revenue per product and day, with the product's share of the
     day's rows."""
-    daily = _counted_sales(spark, root).groupBy("product_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(exact(F.col("transaction_qty"))).cast("double").alias("total_qty"),
-        F.sum("revenue").cast("double").alias("revenue"),
+    daily = counted_sales(spark, root).groupBy("product_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), as_double(total(F.col("transaction_qty"))).alias("total_qty"),
+        as_double(total(F.col("revenue"))).alias("revenue"),
     )
     day = daily.groupBy("sale_date").agg(F.sum("n_rows").alias("day_rows"))
     return daily.join(day, "sale_date").select("product_id", "sale_date", "n_rows", "total_qty", "revenue", (F.col("n_rows") / F.col("day_rows")).alias("row_share"))

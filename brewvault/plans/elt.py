@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from brewvault.functions.classify import keyword_category
 from brewvault.functions.dates import calendar_columns
 from brewvault.functions.measures import gross_revenue_elt, rev_per_unit_elt
-from brewvault.functions.numbers import exact, round_half_up
+from brewvault.functions.numbers import price_lenient, rounded, rounded_mean, total
 from brewvault.operators.columns import with_columns_once
 from brewvault.operators.dedup import first_per_key
 from brewvault.operators.enrich import join_daily, pick_keyword
 from brewvault.operators.filters import filter_valid_sales
-from brewvault.operators.star import dense_ids, key_violations
+from brewvault.operators.star import dense_ids, key_violations, violation_rows
 from brewvault.operators.typing import key_text
-from brewvault.functions.numbers import price_lenient
 from brewvault.plans import sql as q
 from brewvault.plans.common import keyword_terms, signal_stats, trend_dimension
 from brewvault.plans.signal import DIM_TREND_DAILY_SQL
@@ -49,10 +48,13 @@ def classified_valid_sales(spark: SparkSession, root: str, sales: DataFrame | No
 
 
 def wide_rows(spark: SparkSession, root: str, sales: DataFrame | None = None,
-              trend_dim: DataFrame | None = None, revenue: Column | None = None) -> DataFrame:
+              trend_dim: DataFrame | None = None, revenue: Column | None = None, unmapped: bool = False) -> DataFrame:
     """Wide fact rows with their lineage columns (id, landing order, trend id). ``revenue``
-    replaces price times quantity for sales that lack one of them."""
-    rows = classified_valid_sales(spark, root, sales).filter(F.col("product_category_mapped").isNotNull())
+    replaces price times quantity for sales that lack one of them. ``unmapped`` adds the
+    valid sales without a category."""
+    rows = classified_valid_sales(spark, root, sales)
+    if not unmapped:
+        rows = rows.filter(F.col("product_category_mapped").isNotNull())
     dim = trend_dimension(spark, root) if trend_dim is None else trend_dim
     joined = join_daily(rows, dim)
     price = price_lenient(F.col("unit_price"))
@@ -199,6 +201,14 @@ WHERE w.rn = 1
 """
 
 
+# The landed line behind each row of the star fact, with what the fact takes from it.
+ELT_STAR_LINES_SQL = f"""
+SELECT DISTINCT ON (transaction_id) transaction_id, source_file, source_line, sale_date, gross_revenue
+FROM ({_WIDE_LINEAGE_SQL}) WHERE transaction_id IS NOT NULL
+ORDER BY transaction_id, ingested_at, source_file, source_line
+"""
+
+
 def day_category_pairs(classified: DataFrame) -> DataFrame:
     """Distinct (sale date, category) pairs of valid sales, category null when
     unmapped: one small aggregate from which both dimensions are read, so the valid
@@ -209,18 +219,19 @@ def day_category_pairs(classified: DataFrame) -> DataFrame:
 def star_tables(spark: SparkSession, root: str, stored: bool = False) -> dict[str, DataFrame]:
     """Dimensions and fact of the load-first star (and the wide rows under ``_wide``).
 
-    With ``stored`` the wide rows and the trend dimension are written once to the
+    With ``stored`` the valid sales and the trend dimension are written once to the
     checkpoint folder and everything else is derived from the stored rows, for jobs
-    that run many queries over the same star.
+    that run many queries over the same star: the landed lines are then parsed once.
     """
     sales = read_sales(spark, root)
     trend = trend_dimension(spark, root)
-    pairs = day_category_pairs(classified_valid_sales(spark, root, sales))
     if stored:
         trend = materialize(trend, "dim_trend_daily")
-        pairs = materialize(pairs, "day_category_pairs")
-        wide = materialize(wide_rows(spark, root, sales, trend), "wide_rows")
+        valid = materialize(wide_rows(spark, root, sales, trend, unmapped=True), "valid-sales")
+        pairs = materialize(day_category_pairs(valid), "day_category_pairs")
+        wide = valid.filter(F.col("product_category_mapped").isNotNull())
     else:
+        pairs = day_category_pairs(classified_valid_sales(spark, root, sales))
         wide = wide_rows(spark, root, sales, trend)
     cats = category_dimension(pairs)
     return {
@@ -237,43 +248,39 @@ def constraint_report(
 ) -> DataFrame:
     """Violations of the star's key, uniqueness, not-null and foreign-key constraints.
 
-    The fact is read twice: for its distinct transaction keys, and for the number of rows per
-    combination of foreign keys, which is stored; only these numbers meet the dimensions.
-    ``trend_keys`` names the trend dimension and its unique columns.
+    The fact is read twice, a few columns each time: for its distinct transaction keys, and
+    for the number of rows per combination of foreign keys; only these numbers meet the
+    dimensions. ``trend_keys`` names the trend dimension and its unique columns.
     """
     (trend, keys), = (trend_keys or {"dim_trend_daily": ["trend_id", "trend_date"]}).items()
-    d, c, t = tables["dim_date"], tables["dim_product_category"], tables[trend]
-    fact_checks = _fact_constraint_counts(candidate_fact, d, c, t)
-    checks = [
-        ("dim_date.date_key", key_violations(d, "date_key")),
-        ("dim_product_category.product_category_id", key_violations(c, "product_category_id")),
-        ("dim_product_category.product_category_mapped", key_violations(c, "product_category_mapped")),
-        *[(f"{trend}.{k}", key_violations(t, k)) for k in keys],
-    ]
-    out = fact_checks
-    for name, df in checks:
-        out = out.unionByName(df.select(F.lit(name).alias("constraint_name"), F.col("n").alias("n_violations")))
+    # Rows without a key and rows beyond the first of each key.
+    extra = candidate_fact.agg((F.count(F.lit(1)) - F.count_distinct("transaction_key")).alias("fact_sales.transaction_key"))
+    missing = missing_references(candidate_fact, tables["dim_date"], tables["dim_product_category"], tables[trend])
+    out = violation_rows(extra).unionByName(violation_rows(missing))
+    for name, unique in (
+        ("dim_date", ["date_key"]),
+        ("dim_product_category", ["product_category_id", "product_category_mapped"]),
+        (trend, keys),
+    ):
+        out = out.unionByName(violation_rows(key_violations(tables[name], name, unique)))
     return out.withColumn("ok", F.col("n_violations") == 0)
 
 
-def _fact_constraint_counts(fact: DataFrame, d: DataFrame, c: DataFrame, t: DataFrame) -> DataFrame:
-    # Rows without a key and rows beyond the first of each key.
-    extra = F.count(F.lit(1)) - F.count_distinct("transaction_key")
-    out = fact.agg(F.lit("fact_sales.transaction_key").alias("constraint_name"), extra.alias("n_violations"))
-    fks = ["date_key", "product_category_id", "trend_id"]
-    by_fk = materialize(fact.groupBy(*fks).agg(F.count(F.lit(1)).alias("_n")), "fact-references")
-    for name, fk, dim, key, null_counts in (
-        ("fact_sales.date_key", "date_key", d, "date_key", True),
-        ("fact_sales.product_category_id", "product_category_id", c, "product_category_id", True),
-        ("fact_sales.trend_id", "trend_id", t, "trend_id", False),
-    ):
-        counts = by_fk.groupBy(fk).agg(F.sum("_n").alias("_n"))
-        keys = dim.select(F.col(key).alias("_k")).distinct()
-        j = counts.join(keys, counts[fk] == keys["_k"], "left")
-        miss = F.col("_k").isNull() & (F.lit(True) if null_counts else F.col(fk).isNotNull())
-        row = j.agg(F.coalesce(F.sum(F.when(miss, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("n"))
-        out = out.unionByName(row.select(F.lit(name).alias("constraint_name"), F.col("n").alias("n_violations")))
-    return out
+def missing_references(fact: DataFrame, dates: DataFrame, categories: DataFrame, trend: DataFrame) -> DataFrame:
+    """Per foreign key of the fact, the rows whose value is in no dimension row. A null counts
+    as missing, except for the trend: a day may have no signal."""
+    found = fact.groupBy("date_key", "product_category_id", "trend_id").agg(F.count(F.lit(1)).alias("n"))
+    keys = {"date_key": dates, "product_category_id": categories, "trend_id": trend}
+    for key, dim in keys.items():
+        found = found.join(dim.select(key).distinct().withColumn(f"{key} found", F.lit(True)), key, "left")
+
+    def rows(key: str) -> Column:
+        lost = F.col(f"{key} found").isNull()
+        if key == "trend_id":
+            lost = lost & F.col(key).isNotNull()
+        return F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).alias(f"fact_sales.{key}")
+
+    return found.agg(*[rows(key) for key in keys])
 
 
 def candidate_fact(wide: DataFrame, categories: DataFrame) -> DataFrame:
@@ -330,27 +337,24 @@ LEFT JOIN ({DIM_TREND_DAILY_SQL}) t ON f.trend_id = t.trend_id
 def daily_sales_mart(wide: DataFrame) -> DataFrame:
     return wide.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_transactions"),
-        round_half_up(F.sum(exact(F.col("gross_revenue")))).alias("daily_revenue"),
-        round_half_up(F.avg(exact(F.col("trend_for_product")))).alias("avg_trend_for_product"),
+        rounded(total(F.col("gross_revenue"))).alias("daily_revenue"),
+        rounded_mean(F.col("trend_for_product")).alias("avg_trend_for_product"),
     )
 
 
 def daily_category_mart(wide: DataFrame) -> DataFrame:
-    def r(c):
-        return round_half_up(c)
-
     return wide.groupBy("sale_date", F.col("product_category_mapped").alias("product_category")).agg(
         F.min("year").alias("year"),
         F.min("month").alias("month"),
         F.min("day_of_week").alias("day_of_week"),
         F.min("is_weekend").alias("is_weekend"),
         F.count_distinct("transaction_key").alias("n_transactions"),
-        r(F.sum(exact(F.col("transaction_qty")))).alias("total_qty"),
-        r(F.sum(exact(F.col("gross_revenue")))).alias("daily_revenue"),
-        r(F.avg(exact(F.col("gross_revenue")))).alias("avg_revenue_per_tx"),
-        r(F.avg(exact(F.col("trend_for_product")))).alias("avg_trend_for_product"),
-        r(F.avg(exact(F.col("trend_avg")))).alias("trend_avg_overall"),
-        r(F.avg(exact(F.col("trend_max")))).alias("trend_max_overall"),
+        rounded(total(F.col("transaction_qty"))).alias("total_qty"),
+        rounded(total(F.col("gross_revenue"))).alias("daily_revenue"),
+        rounded_mean(F.col("gross_revenue")).alias("avg_revenue_per_tx"),
+        rounded_mean(F.col("trend_for_product")).alias("avg_trend_for_product"),
+        rounded_mean(F.col("trend_avg")).alias("trend_avg_overall"),
+        rounded_mean(F.col("trend_max")).alias("trend_max_overall"),
     )
 
 

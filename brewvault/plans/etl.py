@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brewvault.functions.classify import regex_category
 from brewvault.functions.dates import calendar_columns, single_format_date
 from brewvault.functions.measures import gross_revenue_etl, rev_per_unit_etl
-from brewvault.functions.numbers import exact, round_half_even
+from brewvault.functions.numbers import round_half_even, rounded, rounded_mean, total
 from brewvault.operators.clip import clip_and_scale
 from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_per_key
 from brewvault.operators.encode import one_hot, one_hot_values
@@ -185,10 +185,10 @@ def etl_mart(rows: DataFrame) -> DataFrame:
         F.min("is_weekend").alias("is_weekend"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum("transaction_qty").alias("total_qty"),
-        r(F.sum(exact(F.col("gross_revenue")))).alias("daily_revenue"),
-        r(F.avg(exact(F.col("gross_revenue")))).alias("avg_revenue_per_tx"),
-        r(F.avg(exact(F.col("trend_for_product")))).alias("avg_trend_for_product"),
-        r(F.avg(exact(F.col("trend_avg")))).alias("trend_avg_overall"),
+        rounded(total(F.col("gross_revenue")), rule=r).alias("daily_revenue"),
+        rounded_mean(F.col("gross_revenue"), rule=r).alias("avg_revenue_per_tx"),
+        rounded_mean(F.col("trend_for_product"), rule=r).alias("avg_trend_for_product"),
+        rounded_mean(F.col("trend_avg"), rule=r).alias("trend_avg_overall"),
         r(F.max("trend_max").cast("decimal(38,10)")).alias("trend_max_overall"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brewvault.operators.quantiles import exact_percentiles
 from brewvault.functions.dates import date_key, single_format_date
 from brewvault.functions.measures import gross_revenue_etl
-from brewvault.functions.numbers import exact, price_strict
+from brewvault.functions.numbers import as_double, price_strict, total
 from brewvault.operators import quality as dq
 from brewvault.operators.typing import key_text
 from brewvault.plans import sql as q
@@ -120,8 +120,8 @@ def range_rule(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     fixed = dq.repair_range(rows)
     report = rows.agg(
         F.count_if(F.col("gross_revenue") < 0).alias("n_failing"),
-        F.sum(exact(F.when(F.col("gross_revenue") < 0, F.lit(0.0)).otherwise(F.col("gross_revenue"))))
-        .cast("double").alias("total_revenue_after"),
+        as_double(total(F.when(F.col("gross_revenue") < 0, F.lit(0.0)).otherwise(F.col("gross_revenue"))))
+        .alias("total_revenue_after"),
     )
     report = report.select(
         F.lit(dq.RANGE[0]).alias("rule"), F.lit(dq.RANGE[1]).alias("target"),
@@ -227,3 +227,29 @@ def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
     repaired, report = run_suite(dq_candidate_rows(spark, root))
     Warehouse(spark, warehouse_root(spark, "quality")).replace({"dq_suite": repaired, "dq_suite_report": report})
     return report
+
+
+def validated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales with every repair of the quality suite applied, beside the revenue they
+    landed with. They become warehouse table ``validated_sales``; both passes' reports are
+    kept as ``validated_sales_report``."""
+    rows = dq_candidate_rows(spark, root)
+    repaired, report = run_suite(rows.withColumn("landed_revenue", F.col("gross_revenue")))
+    wh = Warehouse(spark, warehouse_root(spark, "quality"))
+    wh.replace({"validated_sales": repaired.select(*rows.columns, "landed_revenue"), "validated_sales_report": report})
+    return wh.table("validated_sales")
+
+
+def _suite_pass_sql(rows: str) -> str:
+    """One pass of the six rules; each repair leaves rows that pass its rule as they are."""
+    return f"""
+SELECT * EXCLUDE (m, p) REPLACE (CASE WHEN p > 50 * m AND m <> 0 AND gross_revenue > p THEN p ELSE gross_revenue END AS gross_revenue)
+FROM (SELECT *, quantile_cont(gross_revenue, 0.5) OVER () AS m, quantile_cont(gross_revenue, 0.99) OVER () AS p
+  FROM (SELECT * REPLACE (greatest(coalesce(gross_revenue, 0), 0) AS gross_revenue,
+      CASE WHEN parsed_date IS NULL THEN 0 ELSE date_key END AS date_key)
+    FROM (SELECT DISTINCT ON (transaction_key) * FROM ({rows}) WHERE transaction_key IS NOT NULL
+      ORDER BY transaction_key, ingested_at, source_file, source_line)))
+"""
+
+
+VALIDATED_SALES_SQL = _suite_pass_sql(_suite_pass_sql(f"SELECT *, gross_revenue AS landed_revenue FROM ({DQ_CANDIDATE_ROWS_SQL})"))

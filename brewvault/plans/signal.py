@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brewvault.functions.classify import keyword_category, regex_category
 from brewvault.operators.enrich import join_daily, trend_for_product_elt, trend_for_product_etl
 from brewvault.operators.signals import daily_signal_mean as _daily_mean
+from brewvault.operators.stitch import stitch_pulls
 from brewvault.plans import sql as q
 from brewvault.plans.common import dated_sales, keyword_terms, regex_terms, signal_stats, trend_dimension
 from brewvault.presets import KEYWORDS
@@ -165,3 +166,12 @@ UNION ALL
 SELECT 'sales', count(DISTINCT d), min(d), max(d), (max(d) - min(d)) + 1 - count(DISTINCT d)
 FROM (SELECT {q.mixed_date('transaction_date')} AS d FROM coffee_transactions) WHERE d IS NOT NULL
 """
+
+
+def stitched_interest_index(spark: SparkSession, root: str) -> DataFrame:
+    """The search-interest index of all pulls on one scale, so that days of different pulls
+    can be compared. Days that no chain of pulls links each have a scale of their own."""
+    pulls = read_pulls(spark, root).dropDuplicates(["date", "pull_id"])
+    values = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(k).cast("double").alias("value")) for k in KEYWORDS])
+    readings = pulls.select("pull_id", F.col("date").alias("trend_date"), F.inline(values))
+    return stitch_pulls(readings.where("value > 0"))

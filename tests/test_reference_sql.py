@@ -18,6 +18,9 @@ MODULES = (
     "brewvault.plans.runs",
     "brewvault.plans.landing_reports",
     "brewvault.plans.versions",
+    "brewvault.plans.outcomes",
+    "brewvault.plans.peak_hours",
+    "brewvault.plans.products",
     "brewvault.sources.landing",
     "brewvault.streaming.jobs",
 )
