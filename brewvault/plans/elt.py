@@ -283,17 +283,19 @@ def missing_references(fact: DataFrame, dates: DataFrame, categories: DataFrame,
     return found.agg(*[rows(key) for key in keys])
 
 
-def candidate_fact(wide: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every wide row with its ids looked up, null and repeated keys kept."""
-    cats = F.broadcast(categories)
-    return wide.join(cats, "product_category_mapped", "left").select(*STAR_FACT_COLUMNS)
-
-
 def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
-    """Key, uniqueness, not-null and foreign-key violations of the load-first star. The
-    wide rows and the dimensions' source are stored once and read by every check."""
-    tables = star_tables(spark, root, stored=True)
-    return constraint_report(tables, candidate_fact(tables["_wide"], tables["dim_product_category"]))
+    """Key, uniqueness, not-null and foreign-key violations of the load-first star, with null
+    and repeated transaction keys still in the fact. The landed lines are parsed once, and only
+    the keys of the valid sales are stored for the checks."""
+    trend = materialize(trend_dimension(spark, root), "dim_trend_daily")
+    keys = ["transaction_key", "sale_date", "date_key", "product_category_mapped", "trend_id"]
+    valid = materialize(wide_rows(spark, root, trend_dim=trend, unmapped=True).select(*keys), "sale-keys")
+    pairs = materialize(day_category_pairs(valid), "day_category_pairs")
+    tables = {"dim_date": date_dimension(pairs), "dim_product_category": category_dimension(pairs), "dim_trend_daily": trend}
+    mapped = valid.filter(F.col("product_category_mapped").isNotNull())
+    # At most one category per classifier category.
+    fact = mapped.join(F.broadcast(tables["dim_product_category"]), "product_category_mapped", "left")
+    return constraint_report(tables, fact)
 
 
 def join_integrity_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
