@@ -90,3 +90,8 @@ def calendar_columns(d: Column, week_starts_sunday: bool) -> dict[str, Column]:
         "day_of_week": dow,
         "is_weekend": F.when(dow >= 5, 1).otherwise(0).cast("int"),
     }
+
+
+def utc_date(c: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))

@@ -12,7 +12,8 @@ from brewvault.functions.numbers import add_totals, as_double, price_lenient, to
 from brewvault.operators import reports as r
 from brewvault.operators.dedup import first_per_key
 from brewvault.operators.signals import daily_signal_mean
-from brewvault.plans.elt import classified_valid_sales, daily_category_mart, wide_rows
+from brewvault.plans import sql as q
+from brewvault.plans.elt import ELT_STAR_LINES_SQL, ELT_WIDE_LINES_SQL, classified_valid_sales, daily_category_mart, wide_rows
 from brewvault.presets import KEYWORDS, LANDING_ORDER
 from brewvault.session import broadcast_if_small, materialize
 from brewvault.sources.tables import read_pulls, read_table
@@ -45,6 +46,19 @@ def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_LINES_SQL = "SELECT DISTINCT ON (source_file, source_line) source_file, source_line, store_id, product_id FROM coffee_transactions"
+
+STORE_DAILY_REVENUE_SQL = f"""
+WITH d AS (SELECT l.store_id, s.sale_date, count(*) AS n, sum({q.dec('s.gross_revenue')}) AS r
+  FROM ({ELT_STAR_LINES_SQL}) s JOIN ({_LINES_SQL}) l USING (source_file, source_line) GROUP BY ALL),
+g AS (SELECT d.*, m.group_id FROM d LEFT JOIN (SELECT store_id, min(group_id) AS group_id FROM stores GROUP BY store_id) m USING (store_id)),
+t AS (SELECT *, CAST(sum(r) OVER (PARTITION BY group_id, sale_date) AS DOUBLE) AS total FROM g)
+SELECT store_id, sale_date, group_id, n AS n_transactions, CAST(r AS DOUBLE) AS revenue,
+  CASE WHEN group_id IS NOT NULL AND total <> 0 THEN CAST(r AS DOUBLE) / total END AS group_share
+FROM t
+"""
+
+
 def product_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     """Rows, quantity and revenue per product and day, with the product's share of the
     day's rows."""
@@ -56,6 +70,14 @@ def product_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     return daily.join(day, "sale_date").select("product_id", "sale_date", "n_rows", "total_qty", "revenue", (F.col("n_rows") / F.col("day_rows")).alias("row_share"))
 
 
+PRODUCT_DAILY_MIX_SQL = f"""
+SELECT l.product_id, w.sale_date, count(*) AS n_rows, CAST(sum({q.dec('w.transaction_qty')}) AS DOUBLE) AS total_qty,
+  CAST(sum({q.dec('w.gross_revenue')}) AS DOUBLE) AS revenue, count(*) / sum(count(*)) OVER (PARTITION BY w.sale_date) AS row_share
+FROM ({ELT_WIDE_LINES_SQL}) w JOIN ({_LINES_SQL}) l USING (source_file, source_line)
+GROUP BY l.product_id, w.sale_date
+"""
+
+
 def interest_sales_lag(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each keyword's daily interest with its category's sales 0 to
     ``MAX_LAG`` days later."""

@@ -99,7 +99,8 @@ LEFT JOIN (SELECT product_type AS pt, {q.keyword_case('product_type')} AS cat
 ON v.product_type IS NOT DISTINCT FROM c.pt
 """
 
-_WIDE_LINEAGE_SQL = f"""
+# The wide fact with the landed line behind each row.
+ELT_WIDE_LINES_SQL = f"""
 SELECT CAST(s.transaction_id AS VARCHAR) AS transaction_key, s.sale_date, {q.date_key('s.sale_date')} AS date_key,
   year(s.sale_date)::INT AS year, month(s.sale_date)::INT AS month, dayofweek(s.sale_date)::INT AS day_of_week,
   CASE WHEN dayofweek(s.sale_date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
@@ -115,7 +116,7 @@ FROM ({_CLASSIFIED_SQL}) s LEFT JOIN ({DIM_TREND_DAILY_SQL}) d ON s.sale_date =
 WHERE s.cat IS NOT NULL
 """
 
-ELT_WIDE_FACT_SQL = f"SELECT {', '.join(WIDE_COLUMNS)} FROM ({_WIDE_LINEAGE_SQL})"
+ELT_WIDE_FACT_SQL = f"SELECT {', '.join(WIDE_COLUMNS)} FROM ({ELT_WIDE_LINES_SQL})"
 
 
 # --- dimensions ----------------------------------------------------------------
@@ -195,7 +196,7 @@ ELT_STAR_FACT_SQL = f"""
 SELECT w.transaction_key, w.date_key, c.product_category_id, w.trend_id, w.unit_price, w.transaction_qty,
   w.gross_revenue, w.rev_per_unit, w.trend_for_product
 FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, source_file, source_line) AS rn
-      FROM ({_WIDE_LINEAGE_SQL}) WHERE transaction_id IS NOT NULL) w
+      FROM ({ELT_WIDE_LINES_SQL}) WHERE transaction_id IS NOT NULL) w
 JOIN ({DIM_PRODUCT_CATEGORY_SQL}) c ON w.product_category_mapped = c.product_category_mapped
 WHERE w.rn = 1
 """
@@ -204,7 +205,7 @@ WHERE w.rn = 1
 # The landed line behind each row of the star fact, with what the fact takes from it.
 ELT_STAR_LINES_SQL = f"""
 SELECT DISTINCT ON (transaction_id) transaction_id, source_file, source_line, sale_date, gross_revenue
-FROM ({_WIDE_LINEAGE_SQL}) WHERE transaction_id IS NOT NULL
+FROM ({ELT_WIDE_LINES_SQL}) WHERE transaction_id IS NOT NULL
 ORDER BY transaction_id, ingested_at, source_file, source_line
 """
 
@@ -529,7 +530,7 @@ def elt_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
 STAR_CONSTRAINT_CHECK_SQL = f"""
 WITH d AS ({DIM_DATE_FROM_RAW_SQL}), c AS ({DIM_PRODUCT_CATEGORY_SQL}), t AS ({DIM_TREND_DAILY_SQL}),
 f AS (SELECT w.transaction_key, w.date_key, c.product_category_id, w.trend_id
-      FROM ({_WIDE_LINEAGE_SQL}) w LEFT JOIN c ON w.product_category_mapped = c.product_category_mapped),
+      FROM ({ELT_WIDE_LINES_SQL}) w LEFT JOIN c ON w.product_category_mapped = c.product_category_mapped),
 v AS (
   SELECT 'dim_date.date_key' AS constraint_name,
     count(*) FILTER (WHERE date_key IS NULL) + count(date_key) - count(DISTINCT date_key) AS n_violations FROM d

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewvault.functions.dates import utc_date
 from brewvault.operators.dedup import first_per_key
 from brewvault.plans import sql as q
 from brewvault.plans.common import dated_sales
@@ -22,7 +23,7 @@ def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines per source file and landing delay in days, and how many of them repeat the id
     of an earlier line. A line delivered twice counts once. Landing days are UTC days, whatever
     the session's time zone."""
-    landed = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone()))
+    landed = utc_date(F.col("ingested_at"))
     lines = dated_sales(spark, root).select(
         "transaction_id", *LANDING_ORDER, F.datediff(landed, "sale_date").alias("delay_days")
     ).dropDuplicates(["source_file", "source_line"])

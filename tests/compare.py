@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("coffee_transactions", "interest_pulls", "category_terms", "stage_runs")
+TABLES = ("coffee_transactions", "interest_pulls", "category_terms", "stage_runs", "stores")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -18,8 +18,10 @@ MODULES = (
     "brewvault.plans.runs",
     "brewvault.plans.landing_reports",
     "brewvault.plans.versions",
+    "brewvault.plans.breakdowns",
     "brewvault.plans.outcomes",
     "brewvault.plans.peak_hours",
+    "brewvault.plans.restatements",
     "brewvault.plans.products",
     "brewvault.sources.landing",
     "brewvault.streaming.jobs",
