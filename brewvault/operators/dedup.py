@@ -6,6 +6,9 @@
 runs a partial step on the map side, so even a key that holds a third of all rows (the
 null id, say) reaches the shuffle as one row per map task rather than as one huge sorted
 window partition.
+
+Most keys of landed lines occur once. :func:`split_repeated` tells their rows from the others
+by the keys alone, so that only rows whose key repeats are sorted and shuffled whole.
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewvault.presets import LANDING_ORDER
+from brewvault.session import materialize
+
+# Repeated keys that every executor takes as 64-bit hashes (about 150 MB). With more of them,
+# all rows are grouped.
+MAX_REPEATED = 4_000_000
 
 SURROGATE_KEY_COLUMNS = (
     "transaction_date",
@@ -48,6 +56,30 @@ def first_per_key(
     return grouped.select(*out).select(*df.columns, *([count_col] if count_col else []))
 
 
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``keys`` occur once, and all other rows.
+
+    Keys are compared by a 64-bit hash. Two keys with one hash only bring rows of single keys
+    among the others, which therefore still have to be grouped by the keys themselves.
+    """
+    marked = df.withColumn("_mark", F.xxhash64(*keys))
+    marks = materialize(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"), "repeated-keys")
+    if marks.count() > MAX_REPEATED:
+        return df.where(F.lit(False)), df
+    found = F.broadcast(marks)
+    return tuple(marked.join(found, "_mark", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+
+
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDING_ORDER, count_col: str | None = None) -> DataFrame:
+    """The same rows as :func:`first_per_key`, for large tables and results that are read more
+    than once: rows with a key of their own stay where they are, the other groups' first
+    rows are stored."""
+    single, several = split_repeated(df, keys)
+    if count_col:
+        single = single.withColumn(count_col, F.lit(1).cast("bigint"))
+    return single.unionByName(materialize(first_per_key(several, keys, order, count_col), "first-rows"))
+
+
 def keep_first(df: DataFrame, key: str, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """The first row per ``key`` and ``n_dropped``, the group's other rows."""
     first = first_per_key(df, [key], order, count_col="_n")
