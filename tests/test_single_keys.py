@@ -35,6 +35,7 @@ def plan_of(df):
 @pytest.mark.parametrize("job", [
     prepare.clip_and_scale_measures,
     prepare.one_hot_category,
+    prepare._clip_input,
 ])
 def test_first_rows_without_a_shuffle(spark, tables, job):
     out = job(spark, tables)
