@@ -36,6 +36,7 @@ def plan_of(df):
     prepare.clip_and_scale_measures,
     prepare.one_hot_category,
     prepare._clip_input,
+    prepare.impute_missing_values,
 ])
 def test_first_rows_without_a_shuffle(spark, tables, job):
     out = job(spark, tables)
