@@ -37,6 +37,7 @@ def plan_of(df):
     prepare.one_hot_category,
     prepare._clip_input,
     prepare.impute_missing_values,
+    prepare.attach_category_first_row,
 ])
 def test_first_rows_without_a_shuffle(spark, tables, job):
     out = job(spark, tables)
