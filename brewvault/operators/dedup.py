@@ -82,7 +82,7 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDIN
 
 def keep_first(df: DataFrame, key: str, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """The first row per ``key`` and ``n_dropped``, the group's other rows."""
-    first = first_per_key(df, [key], order, count_col="_n")
+    first = first_rows(df, [key], order, count_col="_n")
     return first.withColumn("n_dropped", F.col("_n") - 1).drop("_n")
 
 

@@ -38,6 +38,7 @@ def plan_of(df):
     prepare._clip_input,
     prepare.impute_missing_values,
     prepare.attach_category_first_row,
+    prepare.dedup_keep_first,
 ])
 def test_first_rows_without_a_shuffle(spark, tables, job):
     out = job(spark, tables)
