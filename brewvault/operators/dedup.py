@@ -80,6 +80,12 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LANDIN
     return single.unionByName(materialize(first_per_key(several, keys, order, count_col), "first-rows"))
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct ``keys``, for tables in which few rows have a copy."""
+    single, several = split_repeated(df, keys)
+    return single.unionByName(materialize(several.dropDuplicates(list(keys)), "single-copies"))
+
+
 def keep_first(df: DataFrame, key: str, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """The first row per ``key`` and ``n_dropped``, the group's other rows."""
     first = first_rows(df, [key], order, count_col="_n")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewvault.functions.dates import utc_date
-from brewvault.operators.dedup import first_per_key
+from brewvault.operators.dedup import drop_copies, first_rows
 from brewvault.plans import sql as q
 from brewvault.plans.common import dated_sales
 from brewvault.presets import LANDING_ORDER
@@ -24,13 +24,13 @@ def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     of an earlier line. A line delivered twice counts once. Landing days are UTC days, whatever
     the session's time zone."""
     landed = utc_date(F.col("ingested_at"))
-    lines = dated_sales(spark, root).select(
+    lines = drop_copies(dated_sales(spark, root).select(
         "transaction_id", *LANDING_ORDER, F.datediff(landed, "sale_date").alias("delay_days")
-    ).dropDuplicates(["source_file", "source_line"])
+    ), ["source_file", "source_line"])
     named = F.col("transaction_id").isNotNull()
     # A line with an id is a correction unless it is the first of that id, so the first
     # lines are taken off again; no line has to meet the others of its id.
-    first = first_per_key(lines.where(named), ["transaction_id"])
+    first = first_rows(lines.where(named), ["transaction_id"])
     both = lines.select("source_file", "delay_days", F.lit(1).alias("n"), named.cast("int").alias("c")).unionByName(
         first.select("source_file", "delay_days", F.lit(0).alias("n"), F.lit(-1).alias("c"))
     )

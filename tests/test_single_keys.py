@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from brewvault.operators import dedup
-from brewvault.plans import prepare
+from brewvault.plans import landing_reports, prepare
 
 SCHEMA = (
     "transaction_id bigint, transaction_date string, transaction_time string, transaction_qty double, store_id bigint, "
@@ -53,3 +53,10 @@ def test_first_rows_equal_the_grouped_ones(spark, tables, monkeypatch, most):
     sales = prepare.read_sales(spark, tables)
     found, known = (f(sales, ["transaction_id"], count_col="n") for f in (dedup.first_rows, dedup.first_per_key))
     assert found.columns == known.columns and sorted(map(str, found.collect())) == sorted(map(str, known.collect()))
+
+
+def test_late_lines_are_counted_without_a_shuffle_of_lines(spark, tables):
+    out = landing_reports.late_line_report(spark, tables)
+    plan = plan_of(out)
+    assert "hashpartitioning(transaction_id" not in plan and "source_line" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
+    assert sorted(tuple(r) for r in out.collect()) == [("f", 0, 4, 0), ("f", 1, 2, 1)]
