@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brewvault.operators.dedup import drop_copies, split_repeated
 from brewvault.plans.landing_reports import SALE_FIELDS
 from brewvault.presets import LANDING_ORDER
 from brewvault.sources.tables import read_sales
@@ -20,20 +21,21 @@ def versions(lines: DataFrame) -> DataFrame:
 
     A version starts with a sale's first line and with each line that differs from the one
     before it, nulls being equal. Lines without an id are sales of their own and take no
-    part in the windows, however many there are. A line delivered twice counts once.
+    part in the windows, however many there are, nor do the only lines of their sale. A line
+    delivered twice counts once.
     """
-    lines = lines.select(*LINE).dropDuplicates(["source_file", "source_line"])
+    only, several = split_repeated(drop_copies(lines.select(*LINE), ["source_file", "source_line"]), ["transaction_id"])
     sale = Window.partitionBy("transaction_id").orderBy(*LANDING_ORDER)
     fields = F.struct(*SALE_FIELDS)
     named = (
-        lines.where("transaction_id is not null")
+        several.where("transaction_id is not null")
         .withColumn("changed", ~fields.eqNullSafe(F.lag(fields).over(sale)))
         .where("changed")
         .withColumn("version", F.row_number().over(sale))
         .withColumn("valid_to", F.lead("ingested_at").over(sale))
         .withColumn("is_current", F.lead("version").over(sale).isNull())
     )
-    single = lines.where("transaction_id is null").select(
+    single = only.unionByName(several.where("transaction_id is null")).select(
         "*", F.lit(1).alias("version"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current")
     )
     return named.drop("changed").unionByName(single).select(

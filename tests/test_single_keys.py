@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from brewvault.operators import dedup
-from brewvault.plans import landing_reports, prepare
+from brewvault.plans import landing_reports, prepare, versions
 
 SCHEMA = (
     "transaction_id bigint, transaction_date string, transaction_time string, transaction_qty double, store_id bigint, "
@@ -60,3 +60,10 @@ def test_late_lines_are_counted_without_a_shuffle_of_lines(spark, tables):
     plan = plan_of(out)
     assert "hashpartitioning(transaction_id" not in plan and "source_line" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
     assert sorted(tuple(r) for r in out.collect()) == [("f", 0, 4, 0), ("f", 1, 2, 1)]
+
+
+def test_only_repeated_sales_are_put_in_order(spark, tables):
+    out = versions.versions(prepare.read_sales(spark, tables))
+    assert "LeftSemi" in plan_of(out)
+    found = sorted((r.source_line, r.version, r.is_current) for r in out.collect())
+    assert found == [(1, 2, True), (2, 1, False), (3, 1, True), (4, 1, True), (5, 1, True), (6, 1, True)]
