@@ -10,6 +10,7 @@ from brewvault.functions.dates import mixed_date
 from brewvault.functions.measures import gross_revenue_elt
 from brewvault.functions.numbers import price_lenient
 from brewvault.operators.columns import with_columns_once
+from brewvault.operators.dedup import drop_copies, split_repeated
 from brewvault.operators.filters import allowed
 from brewvault.plans import sql as q
 from brewvault.plans.common import keyword_terms
@@ -25,11 +26,13 @@ def trace_lines(lines: DataFrame) -> DataFrame:
     loaded, and name the line that was loaded for its sale.
 
     Lines without an id have no sale to look up. They stay out of the join, where a null id
-    would bring them all to one task.
+    would bring them all to one task. The only line of a sale needs no join either.
     """
-    first = lines.where("outcome is null").groupBy("transaction_id").agg(F.min(F.struct(*LANDING_ORDER)).alias("first"))
-    named = lines.where("transaction_id is not null").join(first, "transaction_id", "left")
-    unnamed = lines.where("transaction_id is null").withColumn("first", F.lit(None).cast(first.schema["first"].dataType))
+    only, several = split_repeated(lines, ["transaction_id"])
+    first = several.where("outcome is null").groupBy("transaction_id").agg(F.min(F.struct(*LANDING_ORDER)).alias("first"))
+    named = several.where("transaction_id is not null").join(first, "transaction_id", "left")
+    itself = F.when(F.col("transaction_id").isNotNull() & F.col("outcome").isNull(), F.struct(*LANDING_ORDER))
+    unnamed = only.unionByName(several.where("transaction_id is null")).withColumn("first", itself)
     own = F.struct("source_file", "source_line") == F.struct("first.source_file", "first.source_line")
     return named.unionByName(unnamed).select(
         *lines.drop("outcome").columns,
@@ -46,7 +49,7 @@ def landed_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
     counts once.
     """
     sales = read_sales(spark, root)
-    judged = with_columns_once(sales.dropDuplicates(["source_file", "source_line"]), {
+    judged = with_columns_once(drop_copies(sales, ["source_file", "source_line"]), {
         "sale_date": mixed_date(F.col("transaction_date")),
         "category": keyword_category(F.col("product_type"), keyword_terms(spark, root)),
     })

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from brewvault.operators import dedup
-from brewvault.plans import landing_reports, prepare, versions
+from brewvault.plans import landing_reports, outcomes, prepare, versions
 
 SCHEMA = (
     "transaction_id bigint, transaction_date string, transaction_time string, transaction_qty double, store_id bigint, "
@@ -67,3 +67,11 @@ def test_only_repeated_sales_are_put_in_order(spark, tables):
     assert "LeftSemi" in plan_of(out)
     found = sorted((r.source_line, r.version, r.is_current) for r in out.collect())
     assert found == [(1, 2, True), (2, 1, False), (3, 1, True), (4, 1, True), (5, 1, True), (6, 1, True)]
+
+
+def test_only_lines_of_repeated_sales_are_joined(spark, tables):
+    lines = prepare.read_sales(spark, tables).distinct().selectExpr("*", "if(source_line = 3, 'excluded', null) as outcome")
+    out = outcomes.trace_lines(lines)
+    assert "LeftSemi" in plan_of(out)
+    found = {r.source_line: (r.outcome, r.loaded_line) for r in out.collect()}
+    assert found == {1: ("repeated_id", 2), 2: ("loaded", 2), 3: ("excluded", None), 4: ("repeated_id", None), 5: ("repeated_id", None), 6: ("loaded", 6)}
