@@ -104,3 +104,10 @@ def test_dates_from_keys(spark):
     bad = spark.createDataFrame([(k,) for k in (0, None, 20240230, 2024011, 202401011, -2024010)], "k long").select(date_from_key(F.col("k")))
     assert [r[0] for r in bad.collect()] == [None] * 6
 
+
+
+def test_exported_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("brewvault.sources.csv.ROWS_PER_FILE", 2)
+    export_csv(spark.range(5).selectExpr("cast(id as string) as id").coalesce(1), f"{scratch_dir}/small")
+    assert len([f for f in os.listdir(f"{scratch_dir}/small") if f.endswith(".csv")]) == 3
+    assert sorted(r.id for r in read_csv_by_header(spark, f"{scratch_dir}/small").collect()) == list("01234")
