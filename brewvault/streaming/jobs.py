@@ -16,6 +16,7 @@ from brewvault.plans.common import trend_dimension
 from brewvault.plans.elt import ELT_DAILY_CATEGORY_MART_SQL
 from brewvault.plans.elt import wide_rows
 from brewvault.presets import LANDING_ORDER, SALES_COLUMNS
+from brewvault.session import materialize, temporary_tables
 from brewvault.sources.tables import SALES, table_path
 from brewvault.sources.warehouse import Warehouse, warehouse_root
 from brewvault.streaming.batches import BatchLog, stream_base
@@ -185,10 +186,18 @@ class CategoryMart:
         self.trend = trend
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Keys and partial sums both read the batch's wide rows: keep them for the batch.
-        wide = wide_rows(self.spark, self.root, sales=batch, trend_dim=self.trend).withColumnRenamed(
-            "product_category_mapped", "product_category"
-        ).persist()
+        with temporary_tables(self.spark):
+            self._add(batch, batch_id)
+        Warehouse(self.spark, warehouse_root(self.spark, "stream")).replace(
+            {"elt_daily_category_sales_trend": self.table()}
+        )
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        # Keys and partial sums both read the batch's wide rows, each its own columns of them.
+        wide = materialize(wide_rows(self.spark, self.root, sales=batch, trend_dim=self.trend).select(
+            "transaction_key", "sale_date", F.col("product_category_mapped").alias("product_category"), "year", "month",
+            "day_of_week", "is_weekend", "transaction_qty", "gross_revenue", "trend_for_product", "trend_avg", "trend_max",
+        ), "batch-rows")
         keys = wide.filter(F.col("transaction_key").isNotNull()).select(
             "sale_date", "product_category", "transaction_key"
         ).distinct()
@@ -217,10 +226,6 @@ class CategoryMart:
         )
         part = part.join(n_new, ["sale_date", "product_category"], "left").fillna(0, subset=["new_keys"])
         self.log.write("partials", batch_id, part.select(*[f.split()[0] for f in _PARTIAL_SCHEMA.split(", ")]))
-        wide.unpersist()
-        Warehouse(self.spark, warehouse_root(self.spark, "stream")).replace(
-            {"elt_daily_category_sales_trend": self.table()}
-        )
 
     def table(self) -> DataFrame:
         p = self.log.read("partials", _PARTIAL_SCHEMA)

@@ -1,13 +1,16 @@
 """Streaming jobs resume after a stop and tolerate replayed batches; warehouse refresh
 is all-or-nothing."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from brewvault.plans.elt import daily_category_mart, elt_wide_fact
+from brewvault.session import materialize
 from brewvault.sources.warehouse import Warehouse
+from brewvault.streaming import jobs as streams
 from brewvault.streaming.batches import stream_base
 from brewvault.streaming.jobs import (
     DailyGross,
@@ -120,3 +123,14 @@ def test_landing_records_runs_and_keeps_table_on_failure(spark, scratch_dir):
     assert runs["success"].rows == sales.count() and runs["success"].cols == 14
     assert runs["success"].stage == "raw_load" and runs["success"].exec_seconds > 0
     assert "landing failed" in runs["failed"].message
+
+
+def test_mart_stream_keeps_only_the_columns_it_reads(spark, scratch_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(streams, "materialize", lambda df, label: kept.append(df.columns) or materialize(df, label))
+    row = (1, "2024-01-01", "08:00:00", 2.0, 1, "A", 2, "3.5", "Coffee", "Latte", "Small", "f", 1, dt.datetime(2024, 1, 1))
+    source = f"{scratch_dir}/lines.parquet"
+    spark.createDataFrame([row], spark.read.parquet(f"{data_root('sf0.001')}/coffee_transactions.parquet").schema).write.parquet(source)
+    mart = streams.category_mart_stream(spark, data_root("sf0.001"), source).collect()
+    assert [(r.n_transactions, r.daily_revenue) for r in mart] == [(1, 7.0)]
+    assert len(kept) == 1 and not {"source_file", "source_line", "ingested_at", "coffee"} & set(kept[0])
