@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from brewvault.functions.dates import mixed_date
 from brewvault.functions.measures import gross_revenue_elt
 from brewvault.functions.numbers import EXACT, exact, price_lenient, round_half_up
-from brewvault.operators.dedup import first_per_key
+from brewvault.operators.dedup import drop_copies, first_per_key
 from brewvault.plans import sql as _q
 from brewvault.plans.common import trend_dimension
 from brewvault.plans.elt import ELT_DAILY_CATEGORY_MART_SQL
@@ -69,9 +69,9 @@ class LineLanding:
         self.schema = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SALES_COLUMNS).dropDuplicates(["source_file", "source_line"])
+        rows = drop_copies(batch.select(*SALES_COLUMNS), ["source_file", "source_line"])
         self.schema = rows.schema
-        files = [r.source_file for r in rows.select("source_file").distinct().collect()]
+        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
         landed = self.log.read("lines", rows.schema, before=batch_id).select(*SALES_COLUMNS)
         if files:
             landed = landed.filter(F.col("source_file").isin(files))
