@@ -34,15 +34,17 @@ def exact_percentiles(df: DataFrame, wanted: dict[str, Sequence[float]]) -> dict
     are shuffled.
     """
     number = lambda name: F.col(name).cast("double")
-    near = lambda p: F.array(*[F.lit(min(1.0, max(0.0, p + side * 2 / ACCURACY))) for side in (-1, 1)])
+    near = lambda ps: F.array(*[F.lit(min(1.0, max(0.0, p + side * 2 / ACCURACY))) for p in ps for side in (-1, 1)])
     targets = [(name, p) for name, ps in wanted.items() for p in ps]
     first = df.agg(
         *[F.count(number(name)).alias(f"n{i}") for i, name in enumerate(wanted)],
-        *[F.percentile_approx(number(name), near(p), ACCURACY).alias(f"b{i}") for i, (name, p) in enumerate(targets)],
+        # One digest per column, from which all its percentiles are read.
+        *[F.percentile_approx(number(name), near(ps), ACCURACY).alias(f"b{i}") for i, (name, ps) in enumerate(wanted.items())],
     ).first()
     size = {name: first[f"n{i}"] for i, name in enumerate(wanted)}
+    ends = [first[f"b{i}"][2 * j : 2 * j + 2] if size[name] else None for i, (name, ps) in enumerate(wanted.items()) for j in range(len(ps))]
     # Of few values all are counted: a bracket might not reach both neighbours of a position.
-    bracket = lambda i, name: first[f"b{i}"] if size[name] > 2 * ACCURACY else (-math.inf, math.inf)
+    bracket = lambda i, name: ends[i] if size[name] > 2 * ACCURACY else (-math.inf, math.inf)
     brackets = [(i, name, *bracket(i, name)) for i, (name, _) in enumerate(targets) if size[name]]
     if not brackets:
         return dict.fromkeys(wanted)

@@ -11,7 +11,7 @@ from brewvault.functions.dates import calendar_columns, single_format_date
 from brewvault.functions.measures import gross_revenue_etl, rev_per_unit_etl
 from brewvault.functions.numbers import round_half_even, rounded, rounded_mean, total
 from brewvault.operators.clip import clip_and_scale
-from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_per_key
+from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_rows
 from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
@@ -53,7 +53,7 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     terms = regex_terms(spark, root)
 
     # Key, dedup (first landed row per id) and classification of that raw row.
-    first = first_per_key(clean_text_columns(sales), ["transaction_id"], LANDING_ORDER, count_col="_n")
+    first = first_rows(clean_text_columns(sales), ["transaction_id"], LANDING_ORDER, count_col="_n")
     first = first.withColumn("product_category_mapped", regex_category(F.col("product_type"), terms))
     first = materialize(first, "etl_first_rows")
     typed = typed_first_rows(first).withColumn("transaction_key", key_text(F.col("transaction_id")))
