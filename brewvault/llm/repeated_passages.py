@@ -193,20 +193,25 @@ def _repeated_spans(long: DataFrame) -> DataFrame:
     copies = materialize(digests.join(first, "digest").where("doc_id > first").select(*one).distinct(), "copies")
     distinct = long.join(broadcast_if_small(copies), one, "left_anti")
 
-    shared = materialize(_shared_segments(distinct), "shared-segments")
-    holder = materialize(
-        shared.groupBy("key", "content").agg(F.min(F.struct("doc_id", "text_id", "start", "length")).alias("at")).select("key", "content", "at.*"),
-        "distinct-segments",
-    )
-    beside = shared.join(holder.select("key", "content", *[F.col(c).alias(f"first_{c}") for c in (*one, "start")]), ["key", "content"])
+    # Only what the comparison still needs outlives the segments' own tables.
+    with temporary_tables(long.sparkSession):
+        shared = materialize(_shared_segments(distinct), "shared-segments")
+        holder = materialize(
+            shared.groupBy("key", "content").agg(F.min(F.struct("doc_id", "text_id", "start", "length")).alias("at")).select("key", "content", "at.*"),
+            "distinct-segments",
+        )
+        # Every further place of a segment, beside its first one.
+        again = shared.join(holder.select("key", "content", *[F.col(c).alias(f"first_{c}") for c in (*one, "start")]), ["key", "content"]).where(
+            "doc_id > first_doc_id or text_id <> first_text_id or start <> first_start"
+        )
+        beside = materialize(again.drop("key", "content"), "further-places", keep=True)
+        counts = holder.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        differing = holder.join(counts, "key").groupBy(*one).agg(F.collect_list(F.struct("key", "start", "length", "n")).alias("pieces"))
+        wanted = materialize(differing, "differing-places", keep=True)
     whole = beside.where("doc_id > first_doc_id").select(*one, "start", (F.col("start") + F.col("length")).alias("end"))
     # Further places of a segment in the document that holds it first.
-    twins = beside.where("doc_id = first_doc_id and (text_id <> first_text_id or start <> first_start)").select(
-        F.col("doc_id"), F.col("first_text_id"), F.col("first_start"), "text_id", "start"
-    )
+    twins = beside.where("doc_id = first_doc_id").select("doc_id", "first_text_id", "first_start", "text_id", "start")
 
-    counts = holder.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = holder.join(counts, "key").groupBy(*one).agg(F.collect_list(F.struct("key", "start", "length", "n")).alias("pieces"))
     pieces = materialize(
         distinct.join(wanted, one).select(*one, "data", F.explode("pieces").alias("p"))
         .select(*one, "p.key", "p.start", "p.n", F.expr("substring(data, cast(p.start + 1 as int), cast(p.length as int))").alias("data")),

@@ -3,6 +3,7 @@ tests."""
 
 import random
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from brewvault.llm.shingles import shingle_hashes, word_hashes
 from brewvault.llm.suffix_repeats import maximal_repeats
 from brewvault.llm.token_archive import read_token_archive, write_token_archive
 from brewvault.llm.tokens import read_tokenizer, tokenizer_path
-from brewvault.session import materialize
+from brewvault.session import checkpoint_root, materialize
 from brewvault.sources.tables import read_table
 from tests.conftest import data_root
 from tests.llm import brute_force
@@ -95,6 +96,20 @@ def test_repeated_passages(docs, monkeypatch, crowded):
     assert len(rows) == len(DOCS) + 3 and found == brute_force.kept_bytes(DOCS)
 
 
+def test_shared_segments_go_before_texts_are_compared(docs, monkeypatch):
+    stored, compare = [], repeated_passages._repeats_in_groups
+    root = Path(checkpoint_root(docs.sparkSession).removeprefix("file:"))
+    before = set(root.glob("brewvault-*/*"))
+
+    def look(rows):
+        stored.extend(p.name for p in set(root.glob("brewvault-*/*")) - before)
+        return compare(rows)
+
+    monkeypatch.setattr(repeated_passages, "_repeats_in_groups", look)
+    repeated_passages.remove_repeated_passages(docs)
+    assert "differing-segments" in stored and not {"shared-segments", "distinct-segments"} & set(stored)
+
+
 def test_maximal_repeats():
     for _ in range(300):
         texts = [bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(rng.randint(1, 4))]
