@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewvault.presets import LANDING_ORDER
@@ -24,6 +24,7 @@ from brewvault.session import materialize
 # Repeated keys that every executor takes as 64-bit hashes (about 150 MB). With more of them,
 # all rows are grouped.
 MAX_REPEATED = 4_000_000
+REPEATED = "_repeated"
 
 SURROGATE_KEY_COLUMNS = (
     "transaction_date",
@@ -56,6 +57,32 @@ def first_per_key(
     return grouped.select(*out).select(*df.columns, *([count_col] if count_col else []))
 
 
+def _repeated_marks(marked: DataFrame) -> DataFrame | None:
+    """Hashes in column ``_mark`` that occur more than once; None if they are too many to broadcast."""
+    marks = materialize(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"), "repeated-keys")
+    return None if marks.count() > MAX_REPEATED else F.broadcast(marks)
+
+
+def flag_repeated(df: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+    """Add the column ``REPEATED``, false where ``key`` occurs once, for :func:`distinct_keys`.
+
+    ``among`` may name a table that is cheaper to read and holds all keys of ``df``.
+    """
+    marks = _repeated_marks((df if among is None else among).select(F.xxhash64(key).alias("_mark")))
+    if marks is None:
+        return df.withColumn(REPEATED, F.lit(True))
+    return df.join(marks, F.xxhash64(df[key]) == marks["_mark"], "left").withColumn(REPEATED, F.col("_mark").isNotNull()).drop("_mark")
+
+
+def distinct_keys(df: DataFrame, key: str) -> Column:
+    """Aggregate: the number of distinct values of ``key`` in ``df``. After :func:`flag_repeated`,
+    only repeated keys are held and shuffled to tell them apart; the others are counted."""
+    if REPEATED not in df.columns:
+        return F.count_distinct(key)
+    again = F.col(REPEATED)
+    return F.count(F.when(~again, F.col(key))) + F.count_distinct(F.when(again, F.col(key)))
+
+
 def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``keys`` occur once, and all other rows.
 
@@ -63,10 +90,9 @@ def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     among the others, which therefore still have to be grouped by the keys themselves.
     """
     marked = df.withColumn("_mark", F.xxhash64(*keys))
-    marks = materialize(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"), "repeated-keys")
-    if marks.count() > MAX_REPEATED:
+    found = _repeated_marks(marked)
+    if found is None:
         return df.where(F.lit(False)), df
-    found = F.broadcast(marks)
     return tuple(marked.join(found, "_mark", how).select(*df.columns) for how in ("left_anti", "left_semi"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewvault.functions.numbers import add_totals, rounded, rounded_mean, total
+from brewvault.operators.dedup import distinct_keys
 
 # Order of each report's rows; a leading minus sign means descending. Reports of one row
 # are left out.
@@ -118,7 +119,7 @@ def trend_vs_revenue_daily(rows: DataFrame, with_unique: bool = True) -> DataFra
     """Per sale date of a row-level fact: rows, distinct keys, revenue, mean interest."""
     aggs = [F.count(F.lit(1)).alias("n_transactions")]
     if with_unique:
-        aggs.append(F.count_distinct("transaction_key").alias("n_unique_tx"))
+        aggs.append(distinct_keys(rows, "transaction_key").alias("n_unique_tx"))
     aggs += [
         rounded(total(F.col("gross_revenue"))).alias("daily_revenue"),
         rounded_mean(F.col("trend_for_product")).alias("avg_trend_for_product"),

@@ -13,7 +13,7 @@ from brewvault.functions.dates import calendar_columns
 from brewvault.functions.measures import gross_revenue_elt, rev_per_unit_elt
 from brewvault.functions.numbers import price_lenient, rounded, rounded_mean, total
 from brewvault.operators.columns import with_columns_once
-from brewvault.operators.dedup import first_per_key
+from brewvault.operators.dedup import distinct_keys, first_per_key, flag_repeated
 from brewvault.operators.enrich import join_daily, pick_keyword
 from brewvault.operators.filters import filter_valid_sales
 from brewvault.operators.star import dense_ids, key_violations, violation_rows
@@ -337,6 +337,12 @@ LEFT JOIN ({DIM_TREND_DAILY_SQL}) t ON f.trend_id = t.trend_id
 
 # --- marts ---------------------------------------------------------------------
 
+def keyed_wide_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The wide fact with repeated transaction keys flagged, for counts of distinct ones."""
+    keys = read_sales(spark, root).select(key_text(F.col("transaction_id")).alias("transaction_key"))
+    return flag_repeated(elt_wide_fact(spark, root), "transaction_key", keys)
+
+
 def daily_sales_mart(wide: DataFrame) -> DataFrame:
     return wide.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_transactions"),
@@ -351,7 +357,7 @@ def daily_category_mart(wide: DataFrame) -> DataFrame:
         F.min("month").alias("month"),
         F.min("day_of_week").alias("day_of_week"),
         F.min("is_weekend").alias("is_weekend"),
-        F.count_distinct("transaction_key").alias("n_transactions"),
+        distinct_keys(wide, "transaction_key").alias("n_transactions"),
         rounded(total(F.col("transaction_qty"))).alias("total_qty"),
         rounded(total(F.col("gross_revenue"))).alias("daily_revenue"),
         rounded_mean(F.col("gross_revenue")).alias("avg_revenue_per_tx"),
@@ -380,7 +386,7 @@ def elt_daily_category_mart(spark: SparkSession, root: str) -> DataFrame:
     """Per sale date and category: calendar, distinct transactions, quantity, revenue
     and interest averages; written to the load-first warehouse."""
     wh = Warehouse(spark, warehouse_root(spark, "elt"))
-    wh.replace({"elt_daily_category_sales_trend": daily_category_mart(elt_wide_fact(spark, root))})
+    wh.replace({"elt_daily_category_sales_trend": daily_category_mart(keyed_wide_fact(spark, root))})
     return wh.table("elt_daily_category_sales_trend")
 
 
@@ -398,7 +404,7 @@ FROM ({ELT_WIDE_FACT_SQL}) GROUP BY sale_date, product_category_mapped
 def daily_category_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily category mart without its two overall interest columns, in date and
     category order."""
-    mart = daily_category_mart(elt_wide_fact(spark, root))
+    mart = daily_category_mart(keyed_wide_fact(spark, root))
     return mart.drop("trend_avg_overall", "trend_max_overall").orderBy("sale_date", "product_category")
 
 
@@ -485,7 +491,7 @@ def elt_wide_warehouse(spark: SparkSession, root: str) -> DataFrame:
             wh.stage("elt_dim_date", wide.select("date_key", "sale_date", *CALENDAR[1:]).distinct())
             wh.stage("elt_dim_product_category", wide.select("product_category_mapped").distinct())
             wh.stage("elt_daily_sales_trend", daily_sales_mart(wide))
-            wh.stage("elt_daily_category_sales_trend", daily_category_mart(wide))
+            wh.stage("elt_daily_category_sales_trend", daily_category_mart(flag_repeated(wide, "transaction_key")))
             wh.commit()
             info.update(output_file=wide_path, cols=len(WIDE_COLUMNS))
     except Exception:

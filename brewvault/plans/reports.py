@@ -12,7 +12,7 @@ from brewvault.plans.elt import (
     DIM_PRODUCT_CATEGORY_SQL,
     ELT_STAR_FACT_SQL,
     ELT_WIDE_FACT_SQL,
-    elt_wide_fact,
+    keyed_wide_fact,
     join_integrity_counts,
     star_tables,
 )
@@ -102,7 +102,7 @@ FROM {_FD} GROUP BY d.sale_date ORDER BY revenue DESC, d.sale_date ASC LIMIT 10
 def trend_vs_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows, distinct transactions, revenue and mean category interest of the
     wide fact, to set demand beside search interest."""
-    return r.trend_vs_revenue_daily(elt_wide_fact(spark, root))
+    return r.trend_vs_revenue_daily(keyed_wide_fact(spark, root))
 
 
 TREND_VS_REVENUE_DAILY_SQL = f"""

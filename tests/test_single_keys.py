@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from brewvault.operators import dedup
+from brewvault.operators import dedup, reports
 from brewvault.plans import landing_reports, outcomes, prepare, versions
 
 SCHEMA = (
@@ -75,3 +76,20 @@ def test_only_lines_of_repeated_sales_are_joined(spark, tables):
     assert "LeftSemi" in plan_of(out)
     found = {r.source_line: (r.outcome, r.loaded_line) for r in out.collect()}
     assert found == {1: ("repeated_id", 2), 2: ("loaded", 2), 3: ("excluded", None), 4: ("repeated_id", None), 5: ("repeated_id", None), 6: ("loaded", 6)}
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_distinct_keys_are_counted_from_repeated_ones(spark, monkeypatch, most):
+    monkeypatch.setattr(dedup, "MAX_REPEATED", most)
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (1, "b"), (1, None), (1, None), (2, None), (2, "c"), (2, "d")], "g int, k string")
+    flagged = dedup.flag_repeated(rows, "k")
+    assert {r.k for r in flagged.where(~flagged[dedup.REPEATED]).collect()} == ({"b", "c", "d"} if most else set())
+    found = flagged.groupBy("g").agg(dedup.distinct_keys(flagged, "k").alias("n"))
+    assert {r.g: r.n for r in found.collect()} == {1: 2, 2: 3}
+
+
+def test_daily_marts_hold_only_repeated_keys(spark):
+    fact = spark.createDataFrame([(1, "a", 2.0), (1, "a", 2.0), (1, "b", 1.0)], "sale_date int, transaction_key string, gross_revenue double")
+    mart = reports.trend_vs_revenue_daily(dedup.flag_repeated(fact.withColumn("trend_for_product", F.lit(1.0)), "transaction_key"))
+    assert "hashpartitioning(sale_date" in plan_of(mart) and "hashpartitioning(sale_date, transaction_key" not in plan_of(mart)
+    assert [tuple(r) for r in mart.collect()] == [(1, 3, 2, 5.0, 1.0)]
