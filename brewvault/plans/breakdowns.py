@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from brewvault.functions.measures import gross_revenue_elt
 from brewvault.functions.numbers import add_totals, as_double, price_lenient, total
 from brewvault.operators import reports as r
-from brewvault.operators.dedup import first_per_key
+from brewvault.operators.dedup import first_per_key, flag_repeated
 from brewvault.operators.signals import daily_signal_mean
 from brewvault.plans import sql as q
-from brewvault.plans.elt import ELT_STAR_LINES_SQL, ELT_WIDE_LINES_SQL, classified_valid_sales, daily_category_mart, wide_rows
+from brewvault.plans.elt import ELT_STAR_LINES_SQL, ELT_WIDE_LINES_SQL, classified_valid_sales, daily_category_mart, keyed_wide_fact, wide_rows
 from brewvault.presets import KEYWORDS, LANDING_ORDER
-from brewvault.session import broadcast_if_small, materialize
+from brewvault.session import broadcast_if_small
 from brewvault.sources.tables import read_pulls, read_table
 from brewvault.sources.warehouse import Warehouse, warehouse_root
 
@@ -82,7 +82,7 @@ def interest_sales_lag(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each keyword's daily interest with its category's sales 0 to
     ``MAX_LAG`` days later."""
     signal = daily_signal_mean(read_pulls(spark, root))
-    mart = daily_category_mart(wide_rows(spark, root)).select("sale_date", F.col("product_category").alias("keyword"), "n_transactions", "daily_revenue")
+    mart = daily_category_mart(keyed_wide_fact(spark, root)).select("sale_date", F.col("product_category").alias("keyword"), "n_transactions", "daily_revenue")
     keywords = F.explode(F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(k).cast("double").alias("interest")) for k in KEYWORDS]))
     lags = F.explode(F.sequence(F.lit(0), F.lit(MAX_LAG))).alias("lag_days")
     last = signal.agg(F.max("trend_date").alias("last"))
@@ -119,27 +119,38 @@ def wide_fact_reports(spark: SparkSession, root: str, queries: dict[str, str] |
     SQL over the exported ones and the table ``wide_fact``. Returns all rows together, with
     null where a report lacks a column.
     """
-    wide = materialize(wide_rows(spark, root), "wide-fact")
+    wh = Warehouse(spark, warehouse_root(spark, "wide_reports"))
+    try:
+        # The reports read the table that is about to be published, so it is written once.
+        wide = spark.read.parquet(wh.stage("wide_fact", wide_rows(spark, root)))
+        suite = _wide_suite(wide)
+        wh.replace(suite)
+    except Exception:
+        wh.abort()
+        raise
+    if queries:
+        wh.replace({name: wh.sql(sql) for name, sql in queries.items()})
+    empty = spark.createDataFrame([], _REPORT_COLUMNS)
+    parts = [wh.table(name).withColumn("report", F.lit(name)) for name in suite]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty).select(*empty.columns)
+
+
+def _wide_suite(wide: DataFrame) -> dict[str, DataFrame]:
+    """The reports over the wide fact by their names."""
+    keyed = flag_repeated(wide, "transaction_key")
     # The wide fact carries its calendar and category, so these stand in for dimensions.
     fact = wide.withColumn("product_category_id", F.col("product_category_mapped"))
     dates = wide.select("date_key", "sale_date", "year", "month", "day_of_week", "is_weekend").distinct()
     categories = wide.select("product_category_mapped", F.col("product_category_mapped").alias("product_category_id")).distinct()
-    suite = {
+    return {
         "total_revenue": r.total_revenue(fact).withColumnRenamed("total_revenue", "revenue"),
         "revenue_by_month": r.revenue_by_month(fact, dates),
         "revenue_by_category": r.revenue_by_category(fact, categories),
         "avg_rev_per_unit_by_category": r.avg_rev_per_unit_by_category(fact, categories),
         "weekend_vs_weekday": r.weekend_vs_weekday(fact, dates),
         "top_revenue_days": r.top_revenue_days(fact, dates),
-        "trend_vs_revenue_daily": r.trend_vs_revenue_daily(wide).withColumnRenamed("daily_revenue", "revenue"),
+        "trend_vs_revenue_daily": r.trend_vs_revenue_daily(keyed).withColumnRenamed("daily_revenue", "revenue"),
         "category_trend_avg": r.category_trend_avg(fact, categories),
-        "daily_category_report": daily_category_mart(wide).drop("trend_avg_overall", "trend_max_overall")
+        "daily_category_report": daily_category_mart(keyed).drop("trend_avg_overall", "trend_max_overall")
         .withColumnsRenamed({"product_category": "product_category_mapped", "daily_revenue": "revenue"}),
     }
-    wh = Warehouse(spark, warehouse_root(spark, "wide_reports"))
-    wh.replace({"wide_fact": wide, **suite})
-    if queries:
-        wh.replace({name: wh.sql(sql) for name, sql in queries.items()})
-    empty = spark.createDataFrame([], _REPORT_COLUMNS)
-    parts = [wh.table(name).withColumn("report", F.lit(name)) for name in suite]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty).select(*empty.columns)
