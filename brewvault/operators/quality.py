@@ -125,25 +125,22 @@ def run_pass(rows: DataFrame, label: str = "dq_pass") -> PassResult:
     """Apply the six rules in order to ``rows``; report (rule, target, ok, n_failing).
 
     Uniqueness is checked on the key column alone, and the whole-row keep-first
-    shuffle only runs when some key repeats. The other checks are observed while the
-    repaired rows are written once to the checkpoint folder; the distribution rule then
-    reads the stored rows.
+    shuffle only runs when some key repeats; its result is stored. The other checks read
+    only their own columns, and the repairs are cheap expressions over the rows as they are
+    stored, so no pass writes all columns again.
     """
     uniq = uniqueness_failures(rows)
-    d = dedup_first(rows).drop("_n") if uniq else rows
+    d = materialize(dedup_first(rows).drop("_n"), label) if uniq else rows
     kept = key().isNotNull()
     rev_nn = F.coalesce(rev(), F.lit(0.0))
     dkey_nn = F.coalesce(dkey(), F.lit(0))
-    obs = Observation(f"{label}_checks")
-    observed = d.observe(
-        obs,
+    stats = d.agg(
         F.count_if(not_null_fail()).alias("nn"),
         F.count_if(kept & (rev_nn < 0)).alias("rng"),
         F.count_if(kept & dkey_nn.isNull()).alias("dt"),
         F.count_if(kept & ((dkey_nn != 0) != pdate().isNotNull())).alias("ri"),
-    )
-    fixed = materialize(repair_referential(repair_datatype(repair_range(repair_not_null(observed)))), label)
-    stats = obs.get
+    ).first()
+    fixed = repair_referential(repair_datatype(repair_range(repair_not_null(d))))
     q = exact_percentiles(fixed, {"gross_revenue": [0.5, 0.99]})["gross_revenue"]
     median, p99 = (q[0], q[1]) if q else (None, None)
     dist_ok = distribution_ok(median, p99)

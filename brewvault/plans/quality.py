@@ -208,9 +208,8 @@ FROM o
 def run_suite(rows: DataFrame, passes: int = 2, rules: str = "full") -> tuple[DataFrame, DataFrame]:
     """Run the quality rules in order ``passes`` times; the rows repaired by every pass
     and every pass's report. ``rules`` is ``"full"`` (six rules) or ``"basic"``
-    (uniqueness, not-null keeping keyless rows, range). The input and each pass's output
-    are written to the checkpoint folder, so every check reads stored rows instead of
-    recomputing them."""
+    (uniqueness, not-null keeping keyless rows, range). The input is written to
+    the checkpoint folder, so every check reads stored rows instead of recomputing them."""
     spark = rows.sparkSession
     run = {"full": dq.run_pass, "basic": dq.run_basic_pass}[rules]
     report = []

@@ -6,6 +6,7 @@ import numpy as np
 
 import pytest
 
+from brewvault.operators import quality as rules
 from brewvault.plans import quality
 from brewvault.plans.quality import distribution, run_suite
 from tests.conftest import data_root
@@ -85,6 +86,15 @@ def test_suite_matches_brute_force(spark):
     assert got_rows == want
 
 
+def test_passes_over_unique_keys_store_no_copy(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rules, "materialize", lambda df, label: stored.append(label) or df)
+    rows = [r for r in make_rows() if r["source_line"] != 2]
+    fixed, report = run_suite(spark.createDataFrame([tuple(r.values()) for r in rows], SCHEMA), passes=2)
+    assert stored == [] and fixed.count() == len(rows) - 1
+    assert {(r["pass"], r.rule) for r in report.where("not ok").collect()} >= {(1, "null_check"), (1, "range_check")}
+
+
 def test_distribution_example(spark):
     df = spark.createDataFrame([(1.0,)] * 99 + [(10000.0,)], "gross_revenue double")
     report, fixed = distribution(df)
