@@ -50,8 +50,9 @@ def single_format_date(c: Column, slash_format: bool) -> Column:
     """
     if slash_format:
         return _mdy(c)
+    # The cast reads the same form several times faster than a date pattern.
     iso = F.regexp_extract(c, _ISO_ROW, 1)
-    return F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.contains("-") & (iso != ""), iso.try_cast("date"))
 
 
 def date_key(d: Column) -> Column:

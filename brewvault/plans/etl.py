@@ -3,6 +3,8 @@ then a star with a value-keyed trend dimension, a daily category mart and report
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_
 from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
-from brewvault.operators.impute import IMPUTE_NUMERIC, fit_medians, impute_missing
+from brewvault.operators.impute import IMPUTE_NUMERIC, IMPUTE_TEXT, fit_medians, impute_missing
 from brewvault.operators.signals import daily_signal_mean, trend_avg_skip, trend_max_skip
 from brewvault.operators.reports import report_order
 from brewvault.operators.star import dense_ids
@@ -33,15 +35,23 @@ from brewvault.sources.warehouse import Warehouse, audited, count_rows, warehous
 
 TREND_VECTOR = (*KEYWORDS, "trend_avg", "trend_max")
 OTHER = "other"
+# The enriched columns that the star and the mart are made of.
+STAR_COLUMNS = (
+    "transaction_key", *LANDING_ORDER, "sale_date", "date_key", "year", "month", "day_of_week", "is_weekend",
+    "product_category_mapped", "transaction_qty", "gross_revenue", "rev_per_unit", "trend_for_product", *TREND_VECTOR,
+)
 FACT_COLUMNS = (
     "transaction_key", "date_key", "product_category_id", "trend_id",
     "gross_revenue", "rev_per_unit", "trend_for_product",
 )
 
 
-def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
+def enrich(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, dict]:
     """The transform-first job. Returns the enriched rows, the quality report of both
-    suite passes and the run's counts (duplicates and unmapped rows removed)."""
+    suite passes and the run's counts (duplicates and unmapped rows removed).
+
+    ``columns`` names the enriched columns that are wanted, if not all. Every step still runs,
+    but landed fields that neither a step nor the result reads are not stored."""
     sales = read_sales(spark, root)
     if "transaction_id" not in sales.columns:
         # Without a till id, a content key of the sale's own fields identifies it.
@@ -52,11 +62,15 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     slash = first_date_is_slash(sales)
     terms = regex_terms(spark, root)
 
-    # Key, dedup (first landed row per id) and classification of that raw row.
+    # Key, dedup (first landed row per id), and what is read from that row's text: category,
+    # price and date. They are stored, so that no later step parses text again.
     first = first_rows(clean_text_columns(sales), ["transaction_id"], LANDING_ORDER, count_col="_n")
     first = first.withColumn("product_category_mapped", regex_category(F.col("product_type"), terms))
-    first = materialize(first, "etl_first_rows")
-    typed = typed_first_rows(first).withColumn("transaction_key", key_text(F.col("transaction_id")))
+    typed = typed_first_rows(first).withColumn("sale_date", single_format_date(F.col("transaction_date"), slash))
+    if columns is not None:
+        typed = typed.drop(*[c for c in IMPUTE_TEXT if c not in columns and c != "product_category"])
+    typed = materialize(typed, "etl_first_rows")
+    typed = typed.select(*typed.columns[:-1], key_text(F.col("transaction_id")).alias("transaction_key"), "sale_date")
 
     # The run's counts and the unmapped rows that survive the exclusion.
     excluded = F.lower(F.coalesce(F.col("product_category"), F.lit(""))).isin(*ETL.excluded_categories)
@@ -66,36 +80,39 @@ def enrich(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict]:
     ).first()
     medians = fit_medians(typed, IMPUTE_NUMERIC)
 
-    # Impute, parse dates, exclude categories, clip and scale.
-    imputed = impute_missing(typed.drop("_n"), medians=medians)
-    dated = imputed.withColumn("sale_date", single_format_date(F.col("transaction_date"), slash))
-    kept = exclude_categories(dated, ETL)
+    # Impute, exclude categories, clip and scale.
+    texts = [c for c in IMPUTE_TEXT if c in typed.columns]
+    imputed = impute_missing(typed.drop("_n"), text=texts, medians=medians)
+    kept = exclude_categories(imputed, ETL)
     scaled = clip_and_scale(kept)
     # The encoding's values are fitted here; the columns are added to the final rows, as
     # no later step reads them.
     categories = one_hot_values(scaled, "product_category")
 
-    # Signal, calendar and measures.
-    daily = daily_signal_mean(read_pulls(spark, root)).drop("n_readings")
-    daily = daily.withColumns({"trend_avg": trend_avg_skip(), "trend_max": trend_max_skip()})
-    joined = join_daily(scaled, daily)
+    # Calendar and measures.
     cal = calendar_columns(F.col("sale_date"), week_starts_sunday=False)
     revenue = gross_revenue_etl(F.col("unit_price"), F.col("transaction_qty"))
-    feats = joined.withColumns({**cal, "gross_revenue": revenue}).withColumn(
+    feats = scaled.withColumns({**cal, "gross_revenue": revenue}).withColumn(
         "rev_per_unit", rev_per_unit_etl(F.col("gross_revenue"), F.col("transaction_qty"))
     )
     mapped = feats.filter(F.col("product_category_mapped").isNotNull())
-    mapped = mapped.withColumn(
-        "trend_for_product", trend_for_product_etl(F.col("product_category_mapped"), F.col("trend_avg"))
-    )
 
-    # Quality suite twice, then the final cleanup.
-    checked, report = run_suite(mapped.withColumnRenamed("sale_date", "parsed_date"), passes=2)
+    # Quality suite twice. Its rows are the stored ones with a little arithmetic, so they are
+    # not stored again.
+    checked, report = run_suite(mapped.withColumnRenamed("sale_date", "parsed_date"), passes=2, stored=True)
     checked = checked.withColumnRenamed("parsed_date", "sale_date")
-    final = checked.filter(F.col("product_category_mapped").isNotNull() & (F.col("date_key") != 0)).fillna(
-        0.0, subset=["gross_revenue", "rev_per_unit", "trend_for_product"]
-    )
+
+    # Signal, which no quality rule reads, and the final cleanup.
+    daily = daily_signal_mean(read_pulls(spark, root)).drop("n_readings")
+    daily = daily.withColumns({"trend_avg": trend_avg_skip(), "trend_max": trend_max_skip()})
+    joined = join_daily(checked.filter(F.col("date_key") != 0), daily)
+    joined = joined.select(*scaled.columns, *TREND_VECTOR, *[c for c in feats.columns if c not in scaled.columns])
+    final = joined.withColumn(
+        "trend_for_product", trend_for_product_etl(F.col("product_category_mapped"), F.col("trend_avg"))
+    ).fillna(0.0, subset=["gross_revenue", "rev_per_unit", "trend_for_product"])
     final = one_hot(final, "product_category", values=categories)
+    if columns is not None:
+        final = final.select(*columns)
     return final, report, {"dup_removed": int(fit._dup or 0), "dropped_unmapped": int(fit._unmapped)}
 
 
@@ -194,7 +211,8 @@ def etl_mart(rows: DataFrame) -> DataFrame:
 
 
 def _enriched_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows, _, _ = enrich(spark, root)
+    """The enriched rows with the columns of the star, stored."""
+    rows, _, _ = enrich(spark, root, STAR_COLUMNS)
     return materialize(rows, "etl_enriched")
 
 
@@ -206,8 +224,8 @@ def etl_daily_category_mart(spark: SparkSession, root: str) -> DataFrame:
 def dim_trend_by_value(spark: SparkSession, root: str) -> DataFrame:
     """Value-keyed trend dimension with the number of fact rows its lookup finds."""
     rows = _enriched_rows(spark, root)
-    dim = dim_trend_by_value_table(rows)
-    fact = etl_fact(rows, etl_dim_category(rows), dim)
+    dim = materialize(dim_trend_by_value_table(rows), "etl_dim_trend")
+    fact = etl_fact(rows, materialize(etl_dim_category(rows), "etl_dim_category"), dim)
     counts = fact.groupBy("trend_id").agg(F.count(F.lit(1)).alias("n_fact_rows"))
     return dim.join(counts, "trend_id", "left").fillna(0, subset=["n_fact_rows"]).orderBy("trend_id")
 

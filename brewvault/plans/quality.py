@@ -205,15 +205,16 @@ FROM o
 """
 
 
-def run_suite(rows: DataFrame, passes: int = 2, rules: str = "full") -> tuple[DataFrame, DataFrame]:
+def run_suite(rows: DataFrame, passes: int = 2, rules: str = "full", stored: bool = False) -> tuple[DataFrame, DataFrame]:
     """Run the quality rules in order ``passes`` times; the rows repaired by every pass
     and every pass's report. ``rules`` is ``"full"`` (six rules) or ``"basic"``
     (uniqueness, not-null keeping keyless rows, range). The input is written to
-    the checkpoint folder, so every check reads stored rows instead of recomputing them."""
+    the checkpoint folder, so every check reads stored rows instead of recomputing them;
+    ``stored`` says that they already come from a stored table at little cost."""
     spark = rows.sparkSession
     run = {"full": dq.run_pass, "basic": dq.run_basic_pass}[rules]
     report = []
-    current = materialize(rows, "dq_input")
+    current = rows if stored else materialize(rows, "dq_input")
     for n in range(1, passes + 1):
         result = run(current, f"dq_{rules}_pass_{n}")
         report += [(n, *r) for r in result.report]
