@@ -231,9 +231,11 @@ def dim_trend_by_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def etl_star(rows: DataFrame) -> dict[str, DataFrame]:
-    dd = etl_dim_date(rows)
-    dc = etl_dim_category(rows)
-    dt = dim_trend_by_value_table(rows)
+    """The star's tables. The dimensions are stored: the fact and every report read them, and
+    each time they would be found from all rows again."""
+    dd = materialize(etl_dim_date(rows), "etl_dim_date")
+    dc = materialize(etl_dim_category(rows), "etl_dim_category")
+    dt = materialize(dim_trend_by_value_table(rows), "etl_dim_trend")
     return {"dim_date": dd, "dim_product_category": dc, "dim_trend": dt,
             "fact_sales": etl_fact(rows, dc, dt), "mart_daily_category_sales": etl_mart(rows)}
 

@@ -7,7 +7,7 @@ import pytest
 from brewvault.operators import quality as rules
 from brewvault.plans import etl, quality
 from brewvault.session import materialize
-from tests.test_single_keys import SCHEMA, TERMS, line
+from tests.test_single_keys import SCHEMA, TERMS, line, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,9 @@ def test_wanted_columns_have_the_same_rows(spark, tables):
     assert sorted(map(str, report.collect())) == sorted(map(str, same_report.collect())) and counts == same_counts
     found = {r.transaction_key: (r.transaction_qty, r.gross_revenue, r.trend_for_product) for r in some.collect()}
     assert found == {"10": (1.0, 3.5, 50.0), "11": (1.0, 3.5, 50.0), "12": (1.0, 3.5, 50.0)}
+
+
+def test_dimensions_are_found_once(spark, tables):
+    star = etl.etl_star(etl._enriched_rows(spark, tables))
+    assert "Aggregate" not in plan_of(star["fact_sales"]) and "Aggregate" not in plan_of(star["dim_date"])
+    assert star["fact_sales"].count() == 3
