@@ -13,7 +13,7 @@ from brewvault.functions.dates import calendar_columns, single_format_date
 from brewvault.functions.measures import gross_revenue_etl, rev_per_unit_etl
 from brewvault.functions.numbers import round_half_even, rounded, rounded_mean, total
 from brewvault.operators.clip import clip_and_scale
-from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_rows
+from brewvault.operators.dedup import SURROGATE_KEY_COLUMNS, content_key, first_rows, flag_repeated
 from brewvault.operators.encode import one_hot, one_hot_values
 from brewvault.operators.enrich import join_daily, trend_for_product_etl
 from brewvault.operators.filters import exclude_categories
@@ -265,6 +265,7 @@ def etl_star_reports(spark: SparkSession, root: str) -> DataFrame:
     star = etl_star(rows)
     fact = materialize(star["fact_sales"], "etl_fact")
     daily = fact.join(F.broadcast(star["dim_date"].select("date_key", "sale_date")), "date_key", "inner")
+    daily = flag_repeated(daily, "transaction_key", among=fact)
     suite = report_suite(fact, star["dim_date"], star["dim_product_category"], star["dim_trend"], daily)
     out = None
     for name, df in suite.items():

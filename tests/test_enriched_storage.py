@@ -1,6 +1,7 @@
 """What the transform-first jobs store on the way, and that it does not change their rows."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -49,3 +50,10 @@ def test_dimensions_are_found_once(spark, tables):
     star = etl.etl_star(etl._enriched_rows(spark, tables))
     assert "Aggregate" not in plan_of(star["fact_sales"]) and "Aggregate" not in plan_of(star["dim_date"])
     assert star["fact_sales"].count() == 3
+
+
+def test_daily_report_shuffles_only_repeated_keys(spark, tables):
+    out = etl.etl_star_reports(spark, tables)
+    plan = plan_of(out)
+    assert "hashpartitioning(sale_date" in plan and not re.search(r"hashpartitioning\(sale_date#\d+, transaction_key#", plan)
+    assert '"n_unique_tx":3' in "".join(r.row_json for r in out.collect())
